@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starflow.plans import keyed, lake, lookup, typed_csv, warehouse
+from starflow.plans import (activity, audit, catalog_quality, keyed, lake, lookup, rankings,
+                            typed_csv, warehouse)
 from starflow.session import new_run_dir
 from starflow.sources import sinks, staging
 from starflow.sources import tables as t
@@ -177,3 +178,139 @@ def listeners_of_song(spark: SparkSession, root: str, title: str = DEFAULT_TITLE
 
 def csv_events_typed(spark: SparkSession, root: str) -> DataFrame:
     return typed_csv.csv_events_typed(t.listen_csv(spark, root))
+
+
+# --- usage reports --------------------------------------------------------------------
+
+def hourly_play_counts(spark: SparkSession, root: str) -> DataFrame:
+    return activity.hourly_play_counts(t.log_events(spark, root))
+
+
+def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return activity.daily_active_users(t.log_events(spark, root))
+
+
+def page_counts_daily(spark: SparkSession, root: str) -> DataFrame:
+    return activity.page_counts_daily(t.log_events(spark, root))
+
+
+def plays_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return activity.plays_by_state(t.log_events(spark, root))
+
+
+def paid_conversions_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return activity.paid_conversions_monthly(t.log_events(spark, root))
+
+
+def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    return activity.session_summary(t.log_events(spark, root))
+
+
+def inactivity_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return activity.inactivity_sessions(t.log_events(spark, root))
+
+
+def listening_time_per_user_month(spark: SparkSession, root: str) -> DataFrame:
+    return activity.listening_time_per_user_month(t.log_events(spark, root))
+
+
+def churned_users(spark: SparkSession, root: str) -> DataFrame:
+    return activity.churned_users(t.log_events(spark, root))
+
+
+def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return activity.retention_cohorts(t.log_events(spark, root))
+
+
+def user_level_history(spark: SparkSession, root: str) -> DataFrame:
+    return activity.user_level_history(t.log_events(spark, root))
+
+
+def user_profile_changes(spark: SparkSession, root: str) -> DataFrame:
+    return activity.user_profile_changes(t.log_events(spark, root))
+
+
+def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
+    return activity.duplicate_event_report(t.log_events(spark, root))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return activity.late_arrival_report(t.log_events(spark, root))
+
+
+def next_song_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return activity.next_song_transitions(t.log_events(spark, root))
+
+
+# --- catalog quality --------------------------------------------------------------------
+
+def artist_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_quality.artist_name_variants(t.song_records(spark, root))
+
+
+def catalog_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_quality.catalog_conflicts(t.song_records(spark, root))
+
+
+def recording_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_quality.recording_clusters(t.song_records(spark, root))
+
+
+def artist_alias_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_quality.artist_alias_clusters(t.song_records(spark, root))
+
+
+# --- rankings over keyed facts ---------------------------------------------------------------
+
+def _keyed_star(spark: SparkSession, root: str):
+    songs_in = t.song_records(spark, root)
+    songs, artists = keyed.keyed_songs(songs_in), keyed.keyed_artists(songs_in)
+    facts = keyed.keyed_songplays(t.log_events(spark, root), songs, artists)
+    return songs, artists, facts
+
+
+def top_songs_monthly(spark: SparkSession, root: str) -> DataFrame:
+    songs, _, facts = _keyed_star(spark, root)
+    return rankings.top_songs_monthly(facts, songs)
+
+
+def top_artists_by_listeners(spark: SparkSession, root: str) -> DataFrame:
+    _, artists, facts = _keyed_star(spark, root)
+    return rankings.top_artists_by_listeners(facts, artists)
+
+
+def unmatched_play_titles(spark: SparkSession, root: str) -> DataFrame:
+    songs_in = t.song_records(spark, root)
+    return rankings.unmatched_play_titles(t.log_events(spark, root), keyed.keyed_songs(songs_in),
+                                          keyed.keyed_artists(songs_in))
+
+
+def artist_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
+    _, _, facts = _keyed_star(spark, root)
+    return rankings.artist_weekly_trend(facts)
+
+
+def co_listened_song_pairs(spark: SparkSession, root: str) -> DataFrame:
+    _, _, facts = _keyed_star(spark, root)
+    return rankings.co_listened_song_pairs(facts)
+
+
+# --- audits ---------------------------------------------------------------------------------
+
+def file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return audit.file_manifest(t.song_records(spark, root), t.log_events(spark, root),
+                               t.log_lines(spark, root), t.listen_csv(spark, root))
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    return audit.constraint_violations(t.song_records(spark, root), t.log_events(spark, root))
+
+
+def song_match_report(spark: SparkSession, root: str) -> DataFrame:
+    songs_in = t.song_records(spark, root)
+    events = t.log_events(spark, root)
+    staged = staged_events(spark, root)
+    _, _, keyed_facts = _keyed_star(spark, root)
+    wh_facts = warehouse.warehouse_songplays(staged, warehouse.staging_songs(songs_in))
+    lake_facts = lake.lake_songplays(events, lake.lake_songs(songs_in), lake.lake_artists(songs_in))
+    return audit.song_match_report(events, keyed_facts, staged, wh_facts, events, lake_facts)
