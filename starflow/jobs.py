@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starflow.plans import (activity, audit, catalog_quality, keyed, lake, lookup, rankings,
+from starflow.plans import (activity, audit, catalog_quality, keyed, lake, lookup, pipelines, rankings,
                             typed_csv, warehouse)
 from starflow.session import new_run_dir
 from starflow.sources import sinks, staging
@@ -314,3 +314,50 @@ def song_match_report(spark: SparkSession, root: str) -> DataFrame:
     wh_facts = warehouse.warehouse_songplays(staged, warehouse.staging_songs(songs_in))
     lake_facts = lake.lake_songplays(events, lake.lake_songs(songs_in), lake.lake_artists(songs_in))
     return audit.song_match_report(events, keyed_facts, staged, wh_facts, events, lake_facts)
+
+
+# --- end-to-end loads --------------------------------------------------------------------
+
+def keyed_star_load(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog then log into a fresh keyed star; returns the published row counts."""
+    target = new_run_dir(spark, "keyed_star")
+    return pipelines.load_keyed_star(spark, target, t.log_events(spark, root),
+                                     t.song_records(spark, root))
+
+
+def warehouse_star_load(spark: SparkSession, root: str) -> DataFrame:
+    """Staging and star tables in a fresh database; returns their row counts."""
+    location = new_run_dir(spark, "warehouse")
+    database = "warehouse_" + location.rsplit("-", 1)[-1]
+    paths = staging.read_path_map(t.json_paths(spark, root))
+    return pipelines.build_warehouse_star(spark, database, t.log_lines(spark, root), paths,
+                                          t.song_records(spark, root), location)
+
+
+def lake_star_build(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_dir(spark, "lake_star")
+    return pipelines.build_lake_star(spark, out, t.song_records(spark, root),
+                                     t.log_events(spark, root))
+
+
+def session_lookup_build(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_dir(spark, "session_lookups")
+    return pipelines.build_session_lookups(spark, out, t.listen_csv(spark, root))
+
+
+# The embedded Derby driver ships with Spark; an in-memory database is
+# visible only inside this Spark application (no server is started).
+DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+
+
+def songplays_jdbc_export(spark: SparkSession, root: str, url: str | None = None,
+                          table: str = "SONGPLAYS", properties: dict | None = None) -> DataFrame:
+    """Keyed facts delivered to a relational table and read back.
+
+    Without ``url`` the facts go to a private in-memory Derby database.
+    """
+    if url is None:
+        name = new_run_dir(spark, "songplays_db").rsplit("-", 1)[-1]
+        url = f"jdbc:derby:memory:songplays_{name};create=true"
+        properties = {"driver": DERBY_DRIVER, **(properties or {})}
+    return pipelines.export_songplays_jdbc(keyed_songplays(spark, root), url, table, properties)
