@@ -32,9 +32,11 @@ KEYED_APPEND_ONLY = {"songs", "artists", "time", "songplays"}
 KEYED_KEYS = {"songs": ["song_id"], "artists": ["artist_id"], "time": ["start_time"]}
 
 
-def read_keyed_table(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """Current content of a published keyed-star table."""
-    return read_versioned(spark, root, table, append_only=table in KEYED_APPEND_ONLY)
+def read_keyed_table(spark: SparkSession, root: str, table: str,
+                     before: int | None = None) -> DataFrame | None:
+    """Content of a published keyed-star table (as of versions below ``before``)."""
+    return read_versioned(spark, root, table, append_only=table in KEYED_APPEND_ONLY,
+                          before=before)
 
 
 def _new_only(batch: DataFrame, current: DataFrame | None, keys: Sequence[str]) -> DataFrame:
@@ -60,18 +62,21 @@ def keyed_rejects(song_records: DataFrame | None, events: DataFrame) -> DataFram
 
 def load_keyed_star(spark: SparkSession, target_root: str, events: DataFrame,
                     song_records: DataFrame | None = None,
-                    order: Sequence[str] = tuple(ARRIVAL)) -> DataFrame:
+                    order: Sequence[str] = tuple(ARRIVAL), version: int | None = None) -> DataFrame:
     """Merge one batch into the keyed star and publish a new version.
 
     ``order`` is the arrival order of rows; its last column is the line in
     the file and the others give the file order (also used for fact ids).
-    With ``song_records`` the catalog is merged first. Returns the published
-    row counts (table_name, row_count).
+    With ``song_records`` the catalog is merged first. ``version`` pins the
+    version to write (a replayed stream batch rewrites the same version
+    from the versions before it, so a replay never applies a batch twice).
+    Returns the published row counts (table_name, row_count).
     """
     order = list(order)
-    prev = current_version(spark, target_root)
-    vdir = version_dir(target_root, (prev or 0) + 1)
-    current = {t: read_keyed_table(spark, target_root, t) for t in KEYED_TABLES}
+    if version is None:
+        version = (current_version(spark, target_root) or 0) + 1
+    vdir = version_dir(target_root, version)
+    current = {t: read_keyed_table(spark, target_root, t, before=version) for t in KEYED_TABLES}
     new: dict[str, DataFrame] = {}
     if song_records is not None:
         new["songs"] = _new_only(keyed.keyed_songs(song_records), current["songs"], ["song_id"])
@@ -107,7 +112,7 @@ def load_keyed_star(spark: SparkSession, target_root: str, events: DataFrame,
         if parts:
             n += spark.read.parquet(*parts).count()
         counts.append((name, n))
-    commit(spark, target_root, (prev or 0) + 1,
+    commit(spark, target_root, version,
            spark.createDataFrame(counts, "table_name string, row_count bigint"))
     return spark.read.parquet(f"{vdir}/_commit")
 
