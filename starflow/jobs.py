@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starflow.plans import (activity, audit, catalog_quality, keyed, lake, lookup, pipelines, rankings,
-                            typed_csv, warehouse)
+from starflow.plans import (activity, approx, audit, catalog_quality, keyed, lake, lookup,
+                            ml, pipelines, rankings, similarity, typed_csv, warehouse)
 from starflow.session import new_run_dir
 from starflow.sources import sinks, staging
 from starflow.sources import tables as t
@@ -361,3 +361,34 @@ def songplays_jdbc_export(spark: SparkSession, root: str, url: str | None = None
         url = f"jdbc:derby:memory:songplays_{name};create=true"
         properties = {"driver": DERBY_DRIVER, **(properties or {})}
     return pipelines.export_songplays_jdbc(keyed_songplays(spark, root), url, table, properties)
+
+
+# --- approximate reports ---------------------------------------------------------------
+
+def approx_distinct_listeners_per_song(spark: SparkSession, root: str) -> DataFrame:
+    _, _, facts = _keyed_star(spark, root)
+    return approx.approx_distinct_listeners_per_song(facts)
+
+
+def approx_session_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_session_length_quantiles(t.log_events(spark, root))
+
+
+def approx_top_songs_daily(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_songs_daily(t.log_events(spark, root))
+
+
+# --- models ----------------------------------------------------------------------------
+
+def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+    return ml.churn_prediction(t.log_events(spark, root))
+
+
+def song_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    songs, _, facts = _keyed_star(spark, root)
+    return ml.song_recommendations(facts, songs)
+
+
+def similar_listeners(spark: SparkSession, root: str) -> DataFrame:
+    _, _, facts = _keyed_star(spark, root)
+    return similarity.similar_listeners(facts)

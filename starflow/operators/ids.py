@@ -40,3 +40,19 @@ def dense_ids(df: DataFrame, group_order: Sequence[str], line_col: str,
 def unique_ids(df: DataFrame, id_col: str = "id", start: int = 0) -> DataFrame:
     """Unique, increasing-per-partition bigint ids with gaps (no shuffle)."""
     return df.withColumn(id_col, F.monotonically_increasing_id() + F.lit(start))
+
+
+def dense_index(df: DataFrame, col: str, index_col: str = "index") -> DataFrame:
+    """Distinct values of ``col`` numbered 0..n-1 (an int index), computed in parallel.
+
+    Each partition numbers its values; a running sum over the per-partition
+    counts (one row per partition) makes the numbers global. The result is
+    checkpointed to the shared folder so the numbering stays fixed however
+    often it is read.
+    """
+    values = df.select(col).distinct()
+    numbered = (values.withColumn("_pid", F.spark_partition_id())
+                .withColumn("_pos", F.monotonically_increasing_id())
+                .checkpoint())
+    out = dense_ids(numbered, ["_pid"], "_pos", "_idx", start=0)
+    return out.select(col, F.col("_idx").cast("int").alias(index_col)).checkpoint()
