@@ -23,7 +23,8 @@ from starflow.operators.ids import dense_ids
 from starflow.operators.merge import upsert_columns
 from starflow.plans import keyed, lake, lookup, warehouse
 from starflow.plans.common import ARRIVAL, filter_plays, keyed_plays
-from starflow.plans.publish import commit, current_version, read_versioned, version_dir
+from starflow.plans.publish import (commit, current_version, read_commit, read_versioned,
+                                    version_dir)
 from starflow.sources import catalog, sinks, staging
 
 KEYED_TABLES = ["songs", "artists", "users", "time", "songplays"]
@@ -76,42 +77,49 @@ def load_keyed_star(spark: SparkSession, target_root: str, events: DataFrame,
     if version is None:
         version = (current_version(spark, target_root) or 0) + 1
     vdir = version_dir(target_root, version)
+    prev_version = current_version(spark, target_root, before=version)
+    prev_counts = ({} if prev_version is None else
+                   {r.table_name: r.row_count for r in read_commit(spark, target_root, prev_version).collect()})
     current = {t: read_keyed_table(spark, target_root, t, before=version) for t in KEYED_TABLES}
     new: dict[str, DataFrame] = {}
     if song_records is not None:
         new["songs"] = _new_only(keyed.keyed_songs(song_records), current["songs"], ["song_id"])
         new["artists"] = _new_only(keyed.keyed_artists(song_records), current["artists"],
                                    ["artist_id"])
+        for name in ("songs", "artists"):
+            sinks.write_parquet(new[name], f"{vdir}/{name}")
+        songs_all = read_keyed_table(spark, target_root, "songs", before=version)
+        songs_all = (spark.read.parquet(f"{vdir}/songs") if songs_all is None
+                     else songs_all.unionByName(spark.read.parquet(f"{vdir}/songs")))
+        artists_all = read_keyed_table(spark, target_root, "artists", before=version)
+        artists_all = (spark.read.parquet(f"{vdir}/artists") if artists_all is None
+                       else artists_all.unionByName(spark.read.parquet(f"{vdir}/artists")))
+        sinks.write_parquet(keyed.song_candidates(songs_all, artists_all), f"{vdir}/candidates")
+    # The match candidates change only with the catalog; the newest copy is reused.
+    candidates = read_versioned(spark, target_root, "candidates", before=version + 1,
+                                newest_with_table=True)
+    if candidates is None:
+        raise ValueError("load the song catalog (song_records) before any log batch")
     plays = keyed_plays(events)
     new["time"] = _new_only(keyed.keyed_time(events), current["time"], ["start_time"])
     user_rows = plays.select(user_id_of("userId").alias("user_id"),
                              F.col("firstName").alias("first_name"),
                              F.col("lastName").alias("last_name"), "gender", "level", *order)
     users = upsert_columns(current["users"], user_rows, ["user_id"], ["level"], order)
-    start = 1
-    if current["songplays"] is not None:
-        start = (current["songplays"].agg(F.max("songplay_id")).first()[0] or 0) + 1
-    songs_all = current["songs"] if "songs" not in new else (
-        new["songs"] if current["songs"] is None else current["songs"].unionByName(new["songs"]))
-    artists_all = current["artists"] if "artists" not in new else (
-        new["artists"] if current["artists"] is None
-        else current["artists"].unionByName(new["artists"]))
+    # Fact ids are dense from 1, so the next id follows the published count.
+    start = prev_counts.get("songplays", 0) + 1
     facts = dense_ids(plays, order[:-1], order[-1], "songplay_id", start=start)
-    new["songplays"] = keyed.songplay_rows(facts, keyed.song_candidates(songs_all, artists_all))
+    new["songplays"] = keyed.songplay_rows(facts, candidates)
 
-    for name, df in new.items():
-        sinks.write_parquet(df, f"{vdir}/{name}")
+    for name in ("time", "songplays"):
+        sinks.write_parquet(new[name], f"{vdir}/{name}")
     sinks.write_parquet(users, f"{vdir}/users")
     sinks.write_parquet(keyed_rejects(song_records, events), f"{vdir}/rejected")
     counts = []
     for name in KEYED_TABLES:
-        n = 0
-        parts = [f"{vdir}/{name}"] if name in new or name == "users" else []
-        if name in KEYED_APPEND_ONLY and current[name] is not None:
-            n += current[name].count()
-        if parts:
-            n += spark.read.parquet(*parts).count()
-        counts.append((name, n))
+        written = spark.read.parquet(f"{vdir}/{name}").count() if name in new or name == "users" else 0
+        carried = prev_counts.get(name, 0) if name in KEYED_APPEND_ONLY else 0
+        counts.append((name, carried + written))
     commit(spark, target_root, version,
            spark.createDataFrame(counts, "table_name string, row_count bigint"))
     return spark.read.parquet(f"{vdir}/_commit")

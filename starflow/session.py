@@ -63,6 +63,9 @@ def local_session(cores: int = 8, app: str = "starflow",
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Small local inputs: let AQE keep several partitions rather than
+        # coalescing everything into one task (one task per core instead).
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
