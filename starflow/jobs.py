@@ -392,3 +392,20 @@ def song_recommendations(spark: SparkSession, root: str) -> DataFrame:
 def similar_listeners(spark: SparkSession, root: str) -> DataFrame:
     _, _, facts = _keyed_star(spark, root)
     return similarity.similar_listeners(facts)
+
+
+# --- side outputs of the loads, as reports ---------------------------------------------------
+
+def keyed_load_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Input rows the keyed star refuses (NULL keys), with file, line and rule."""
+    return pipelines.keyed_rejects(t.song_records(spark, root), t.log_events(spark, root))
+
+
+def csv_parse_errors(spark: SparkSession, root: str) -> DataFrame:
+    """CSV fields that should be numbers but are not, by file, line and column."""
+    return typed_csv.csv_parse_errors(t.listen_csv(spark, root))
+
+
+def extract_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Extract rows left out of the lookup tables because a key is not an integer."""
+    return lookup.non_integer_keys(_ordered_extract(spark, root))
