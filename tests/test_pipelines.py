@@ -30,7 +30,10 @@ def test_keyed_star_load_publishes_and_reruns(spark):
     events, songs_in = t.log_events(spark, root), t.song_records(spark, root)
     first = {r.table_name: r.row_count for r in
              pipelines.load_keyed_star(spark, target, events, songs_in).collect()}
-    read = lambda n: pipelines.read_keyed_table(spark, target, n)
+
+    def read(name):
+        return pipelines.read_keyed_table(spark, target, name)
+
     _same(read("songs"), jobs.keyed_songs(spark, root))
     _same(read("artists"), jobs.keyed_artists(spark, root))
     _same(read("users"), jobs.keyed_users(spark, root))
