@@ -23,14 +23,17 @@ from starflow.operators.ids import dense_ids
 from starflow.operators.merge import upsert_columns
 from starflow.plans import keyed, lake, lookup, warehouse
 from starflow.plans.common import ARRIVAL, filter_plays, keyed_plays
-from starflow.plans.publish import (commit, current_version, read_commit, read_versioned,
-                                    version_dir)
+from starflow.plans.publish import (SNAPSHOT_SUFFIX, commit, current_version, read_commit,
+                                    read_versioned, version_dir)
 from starflow.sources import catalog, sinks, staging
 
 KEYED_TABLES = ["songs", "artists", "users", "time", "songplays"]
 # Insert-only tables keep only each run's new rows per version.
 KEYED_APPEND_ONLY = {"songs", "artists", "time", "songplays"}
 KEYED_KEYS = {"songs": ["song_id"], "artists": ["artist_id"], "time": ["start_time"]}
+# The time table is read by every load (to skip known timestamps), so every
+# this many versions it is also stored whole.
+TIME_SNAPSHOT_EVERY = 16
 
 
 def read_keyed_table(spark: SparkSession, root: str, table: str,
@@ -80,11 +83,13 @@ def load_keyed_star(spark: SparkSession, target_root: str, events: DataFrame,
     prev_version = current_version(spark, target_root, before=version)
     prev_counts = ({} if prev_version is None else
                    {r.table_name: r.row_count for r in read_commit(spark, target_root, prev_version).collect()})
-    current = {t: read_keyed_table(spark, target_root, t, before=version) for t in KEYED_TABLES}
     new: dict[str, DataFrame] = {}
     if song_records is not None:
-        new["songs"] = _new_only(keyed.keyed_songs(song_records), current["songs"], ["song_id"])
-        new["artists"] = _new_only(keyed.keyed_artists(song_records), current["artists"],
+        new["songs"] = _new_only(keyed.keyed_songs(song_records),
+                                 read_keyed_table(spark, target_root, "songs", before=version),
+                                 ["song_id"])
+        new["artists"] = _new_only(keyed.keyed_artists(song_records),
+                                   read_keyed_table(spark, target_root, "artists", before=version),
                                    ["artist_id"])
         for name in ("songs", "artists"):
             sinks.write_parquet(new[name], f"{vdir}/{name}")
@@ -101,11 +106,13 @@ def load_keyed_star(spark: SparkSession, target_root: str, events: DataFrame,
     if candidates is None:
         raise ValueError("load the song catalog (song_records) before any log batch")
     plays = keyed_plays(events)
-    new["time"] = _new_only(keyed.keyed_time(events), current["time"], ["start_time"])
+    known_time = read_keyed_table(spark, target_root, "time", before=version)
+    new["time"] = _new_only(keyed.keyed_time(events), known_time, ["start_time"])
     user_rows = plays.select(user_id_of("userId").alias("user_id"),
                              F.col("firstName").alias("first_name"),
                              F.col("lastName").alias("last_name"), "gender", "level", *order)
-    users = upsert_columns(current["users"], user_rows, ["user_id"], ["level"], order)
+    users = upsert_columns(read_keyed_table(spark, target_root, "users", before=version),
+                           user_rows, ["user_id"], ["level"], order)
     # Fact ids are dense from 1, so the next id follows the published count.
     start = prev_counts.get("songplays", 0) + 1
     facts = dense_ids(plays, order[:-1], order[-1], "songplay_id", start=start)
@@ -113,6 +120,10 @@ def load_keyed_star(spark: SparkSession, target_root: str, events: DataFrame,
 
     for name in ("time", "songplays"):
         sinks.write_parquet(new[name], f"{vdir}/{name}")
+    if version % TIME_SNAPSHOT_EVERY == 0:
+        delta = spark.read.parquet(f"{vdir}/time")
+        whole = delta if known_time is None else known_time.unionByName(delta)
+        sinks.write_parquet(whole, f"{vdir}/time{SNAPSHOT_SUFFIX}")
     sinks.write_parquet(users, f"{vdir}/users")
     sinks.write_parquet(keyed_rejects(song_records, events), f"{vdir}/rejected")
     counts = []

@@ -128,3 +128,22 @@ def test_song_match_report_counts(spark):
     assert got["lake"].facts == jobs.lake_songplays(spark, root).count()
     assert got["lake"].plays == t.log_events(spark, root).where(F.col("page") == "NextSong").count()
     assert got["keyed"].plays == keyed.keyed_plays(t.log_events(spark, root)).count()
+
+
+def test_keyed_load_in_parts_with_time_snapshots(spark, monkeypatch):
+    monkeypatch.setattr(pipelines, "TIME_SNAPSHOT_EVERY", 2)
+    root = data_dir(ROOT)
+    target = new_run_dir(spark, "keyed_parts")
+    events, songs_in = t.log_events(spark, root), t.song_records(spark, root)
+    files = sorted(r.src_file for r in events.select("src_file").distinct().collect())
+    pipelines.load_keyed_star(spark, target, events.where(F.lit(False)), songs_in)
+    for part in (files[:10], files[10:25], files[25:40], files[40:]):
+        pipelines.load_keyed_star(spark, target, events.where(F.col("src_file").isin(part)))
+
+    def read(name):
+        return pipelines.read_keyed_table(spark, target, name)
+
+    _same(read("time"), jobs.keyed_time(spark, root))
+    _same(read("users"), jobs.keyed_users(spark, root))
+    _same(read("songplays"), jobs.keyed_songplays(spark, root))
+    assert glob.glob(os.path.join(_local(target), "v*", "time_snapshot", "_SUCCESS"))
