@@ -61,19 +61,32 @@ def _truncate(counts: pd.DataFrame, k: int) -> pd.DataFrame:
     return kept[kept["n"] > 0]
 
 
+_KEYS = ["day", "song", "artist"]
+
+
+def _fold(summary: pd.DataFrame | None, counts: pd.DataFrame) -> pd.DataFrame:
+    """Merge counts into a summary and cut every day back to the counter budget."""
+    both = counts if summary is None else pd.concat([summary, counts])
+    both = both.groupby(_KEYS, sort=False)["n"].sum().reset_index()
+    return pd.concat([_truncate(d, SUMMARY_COUNTERS) for _, d in both.groupby("day", sort=False)])
+
+
 def _partition_summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    if not frames:
-        return
-    rows = pd.concat(frames)
-    counts = rows.groupby(["day", "song", "artist"], sort=False).size().rename("n").reset_index()
-    for _, day_counts in counts.groupby("day", sort=False):
-        yield _truncate(day_counts, SUMMARY_COUNTERS)[["day", "song", "artist", "n"]]
+    """One Misra-Gries summary per day of a partition, folded in batch by batch.
+
+    Summaries are mergeable, so memory stays at the counter budget per day
+    plus one Arrow batch, however large the partition.
+    """
+    summary = None
+    for rows in batches:
+        if len(rows):
+            summary = _fold(summary, rows.groupby(_KEYS, sort=False).size().rename("n").reset_index())
+    if summary is not None:
+        yield summary[[*_KEYS, "n"]]
 
 
 def _merge_summaries(summaries: pd.DataFrame) -> pd.DataFrame:
-    merged = summaries.groupby(["day", "song", "artist"], sort=False)["n"].sum().reset_index()
-    return _truncate(merged, SUMMARY_COUNTERS)[["day", "song", "artist", "n"]]
+    return _fold(None, summaries)[[*_KEYS, "n"]]
 
 
 def approx_top_songs_daily(events: DataFrame) -> DataFrame:

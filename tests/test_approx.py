@@ -69,3 +69,20 @@ def test_heavy_hitters_within_bounds(spark, scale):
             assert key not in got
     for key, est in got.items():
         assert abs(est - counts[key]) <= 0.001 * totals[key[0]] + 1e-9
+
+
+def test_misra_gries_fold_keeps_its_error_bound(monkeypatch):
+    import pandas as pd
+    from starflow.plans import approx
+    monkeypatch.setattr(approx, "SUMMARY_COUNTERS", 3)
+    # Made-up plays of one day in two batches: songs a..f with skewed counts.
+    plays = list("aaaaaaaaaabbbbbbcccddef")
+    batches = [pd.DataFrame({"day": ["d"] * len(p), "song": p, "artist": ["x"] * len(p)})
+               for p in (plays[:11], plays[11:])]
+    summary = next(approx._partition_summaries(iter(batches)))
+    est = dict(zip(summary.song, summary.n))
+    true = {s: plays.count(s) for s in set(plays)}
+    bound = len(plays) / (3 + 1)
+    assert len(est) <= 3
+    for s, n in true.items():
+        assert n - bound <= est.get(s, 0) <= n
