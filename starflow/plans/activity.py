@@ -224,7 +224,7 @@ def next_song_transitions(events: DataFrame) -> DataFrame:
                  F.count_distinct("sessionId").alias("sessions")))
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------------
+# ---- the same results as SQL (DuckDB), used by the tests ---------------------------
 
 _TS = "make_timestamp(ts * 1000)"
 _USER = "CASE WHEN userId <> '' THEN userId END"
