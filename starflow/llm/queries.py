@@ -6,10 +6,16 @@ rows of its table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflow.llm import mixing, rules
+from starflow.llm import mixing, packing, rules, vectors
+
+
+#: Ends a document in the packed token stream.
+END_ID = 2
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,3 +35,17 @@ def quality_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (rules.rule_ledger(_documents(spark, sf_dir))
             .withColumn("base_failed", rules.fails_policy("base-1"))
             .withColumn("kept", ~rules.fails_policy("standard-1")))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in windows of 4096 tokens, with a
+    checksum of its token ids."""
+    pieces = packing.token_pieces(
+        _documents(spark, sf_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), END_ID)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest rows of every fiftieth embedding."""
+    vectors_table = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    return vectors.nearest(vectors_table, F.col("id") % 50 == 0, k=5)
