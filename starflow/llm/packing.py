@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
@@ -94,16 +93,12 @@ _loaded: dict[str, WordTokens] = {}
 
 
 def _splits_at_spaces(tokenizer_json: str) -> bool:
-    """Whether the tokenizer's pieces exclude white space and special tokens
-    do not reach beyond themselves, so parts may be encoded one by one."""
-    spec = json.loads(tokenizer_json)
-    steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
-    split = steps and steps[0].get("type") == "Split" and steps[0].get("invert") \
-        and steps[0].get("behavior") == "Removed"
-    pattern = steps[0]["pattern"].get("Regex", "") if split else " "
-    plain = not any(t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"])
-                    for t in spec["added_tokens"])
-    return bool(split and plain and not re.search(r"\\s(?![^\[]*\])|[ .](?![^\[]*\])", pattern))
+    """Whether the parts of a text between spaces can be encoded one by one."""
+    from tokenizers import Tokenizer
+
+    ids = lambda text: Tokenizer.from_str(tokenizer_json).encode(text, add_special_tokens=False).ids
+    parts = ["one", "Two,", "3", "-", "été"]
+    return ids("  ".join(parts) + "\n") == [i for p in parts for i in ids(p)]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflow.llm import mixing, packing, rules, vectors
+from starflow.llm import mixing, packing, rules, similar_texts, vectors
 
 
 #: Ends a document in the packed token stream.
@@ -49,3 +49,8 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest rows of every fiftieth embedding."""
     vectors_table = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
     return vectors.nearest(vectors_table, F.col("id") % 50 == 0, k=5)
+
+
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their 3-word shingles."""
+    return similar_texts.similar_documents(_documents(spark, sf_dir), k=3, percent=90)
