@@ -19,11 +19,13 @@ from starflow.session import shared_dir
 
 
 def connected_components(memberships: DataFrame, member: str = "member",
-                         key: str = "key", max_rounds: int = 100) -> DataFrame:
+                         key: str = "key") -> DataFrame:
     """(member, component): component is the smallest member of its component.
 
     Members with no key-mates form their own component. Labels compare in
-    the member column's natural order (code-point order for strings).
+    the member column's natural order (code-point order for strings). Each
+    round also lowers the label of a member's label and then follows labels
+    one step further, so a long chain takes about the logarithm of its length.
     """
     spark = memberships.sparkSession
     shared_dir(spark)
@@ -32,15 +34,19 @@ def connected_components(memberships: DataFrame, member: str = "member",
              .checkpoint())
     labels = (memberships.select(F.col(member).alias("m")).where(F.col("m").isNotNull())
               .distinct().withColumn("label", F.col("m")))
-    for _ in range(max_rounds):
+    moved = 1
+    while moved:
         key_label = edges.join(labels, "m").groupBy("k").agg(F.min("label").alias("label"))
         pushed = edges.join(key_label, "k").groupBy("m").agg(F.min("label").alias("new"))
-        nxt = (labels.join(pushed, "m", "left")
-               .select("m", F.least("label", F.coalesce("new", "label")).alias("label"),
-                       (F.col("new") < F.col("label")).alias("moved")))
-        nxt = nxt.checkpoint()
+        seen = labels.join(pushed, "m", "left").withColumn("new", F.least("label", F.coalesce("new", "label")))
+        hooked = (seen.select("m", "new", F.col("label").alias("old"))
+                  .unionByName(seen.where("new < label").groupBy(F.col("label").alias("m"))
+                               .agg(F.min("new").alias("new")), allowMissingColumns=True)
+                  .groupBy("m").agg(F.min("new").alias("label"), F.max("old").alias("old")))
+        further = hooked.select(F.col("m").alias("label"), F.col("label").alias("next"))
+        nxt = (hooked.join(further, "label")
+               .select("m", F.col("next").alias("label"), (F.col("next") < F.col("old")).alias("moved"))
+               .checkpoint())
         moved = nxt.where("moved").limit(1).count()
         labels = nxt.select("m", "label")
-        if moved == 0:
-            break
     return labels.select(F.col("m").alias(member), F.col("label").alias("component"))
