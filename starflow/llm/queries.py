@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflow.llm import mixing, packing, rules, similar_texts, vectors
+from starflow.llm import line_dedup, mixing, packing, rules, similar_texts, vectors
 
 
 #: Ends a document in the packed token stream.
@@ -54,3 +54,9 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their 3-word shingles."""
     return similar_texts.similar_documents(_documents(spark, sf_dir), k=3, percent=90)
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds."""
+    docs = _documents(spark, sf_dir).select("doc_id", "text", F.length("text").alias("chars_before"))
+    return line_dedup.remove_repeated_lines(docs).withColumn("chars_after", F.length("text"))

@@ -38,29 +38,32 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """(start, hash) of every word of a buffer."""
-    starts, hashes, at = [], [], 0
-    while at < len(data):
-        end = min(at + SLICE, len(data))
-        while end < len(data) and not _SPACE[data[end]]:
-            end += 1
-        b = np.frombuffer(data[at:end].translate(_LOWER), np.uint8)
-        inside = np.concatenate(([False], ~_SPACE[b], [False]))
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        first, last = edges[::2], edges[1::2]
+def run_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of each run data[first:last]; runs do not overlap and ascend."""
+    out, i = np.zeros(len(first), np.uint64), 0
+    while i < len(first):
+        at = int(first[i])
+        j = max(i + 1, int(np.searchsorted(last, at + SLICE, "right")))
+        b = data[at:int(last[j - 1])]
         total = np.zeros(len(b) + 1, np.uint64)
         np.cumsum(_VALUE[b] * _power(_BASE, len(b)), out=total[1:])
-        starts.append(first + at)
-        hashes.append(mixed((total[last] - total[first]) * _power(_INVERSE, len(b) + 1)[first]))
-        at = end
-    if not starts:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    return np.concatenate(starts), np.concatenate(hashes)
+        f = first[i:j] - at
+        out[i:j] = (total[last[i:j] - at] - total[f]) * _power(_INVERSE, len(b) + 1)[f]
+        i = j
+    return mixed(out)
 
 
-def text_words(texts: Sequence[str | None]) -> Iterator[tuple[int, np.ndarray]]:
-    """(index, word hashes) of each text, in order, a few megabytes at a time."""
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """(start, hash) of every word of a buffer."""
+    b = np.frombuffer(data.translate(_LOWER), np.uint8)
+    inside = np.concatenate(([False], ~_SPACE[b], [False]))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], run_hashes(b, edges[::2], edges[1::2])
+
+
+def joined(texts: Sequence[str | None]) -> Iterator[tuple[int, bytes, np.ndarray]]:
+    """(index of the first text, texts joined by line feeds, their starts and
+    the end), a few megabytes at a time."""
     first = 0
     while first < len(texts):
         sizes, parts = [0], []
@@ -68,11 +71,17 @@ def text_words(texts: Sequence[str | None]) -> Iterator[tuple[int, np.ndarray]]:
             part = (texts[first + len(parts)] or "").encode("utf-8", "surrogatepass")
             parts.append(part)
             sizes.append(sizes[-1] + len(part) + 1)
-        starts, hashes = word_hashes(b"\n".join(parts))
+        yield first, b"\n".join(parts), np.array(sizes)
+        first += len(parts)
+
+
+def text_words(texts: Sequence[str | None]) -> Iterator[tuple[int, np.ndarray]]:
+    """(index, word hashes) of each text, in order."""
+    for first, data, sizes in joined(texts):
+        starts, hashes = word_hashes(data)
         cuts = np.searchsorted(starts, sizes)
-        for i in range(len(parts)):
+        for i in range(len(sizes) - 1):
             yield first + i, hashes[cuts[i]:cuts[i + 1]]
-        first += len(parts)
 
 
 def shingles(words: np.ndarray, k: int) -> np.ndarray:
