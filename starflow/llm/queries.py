@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflow.llm import line_dedup, mixing, packing, rules, similar_texts, vectors
+from starflow.llm import (byte_model, line_dedup, mixing, packing, quality_model, rules,
+                          similar_texts, toxicity, vectors)
 
 
 #: Ends a document in the packed token stream.
@@ -60,3 +61,24 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one holds."""
     docs = _documents(spark, sf_dir).select("doc_id", "text", F.length("text").alias("chars_before"))
     return line_dedup.remove_repeated_lines(docs).withColumn("chars_after", F.length("text"))
+
+
+def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of each text, learned from six sevenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return byte_model.score_texts(_documents(spark, sf_dir), held_out)
+
+
+def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether
+    its language's limit accepts it."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    docs = _documents(spark, sf_dir).select("doc_id", "lang", "text")
+    return quality_model.judge_documents(docs, labels).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return toxicity.score_toxicity(_documents(spark, sf_dir), labels, held_out)
