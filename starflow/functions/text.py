@@ -43,7 +43,7 @@ def number_or_null(c, spark_type: str) -> Column:
     c = F.trim(_col(c))
     ok = c.rlike(NUMBER_PATTERN)
     if spark_type in ("int", "bigint", "smallint", "tinyint"):
-        value = F.round(c.try_cast("decimal(38,6)"), 0).try_cast(spark_type)
+        value = F.round(c.try_cast("decimal(38,18)"), 0).try_cast(spark_type)
     else:
         value = c.try_cast(spark_type)
     return F.when(ok, value)

@@ -9,9 +9,11 @@ publish tables write them under a fresh folder inside the shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starflow.plans import (activity, approx, audit, catalog_quality, keyed, lake, lookup,
                             ml, pipelines, rankings, similarity, typed_csv, warehouse)
+from starflow.plans.common import keyed_plays
 from starflow.session import new_run_dir
 from starflow.sources import sinks, staging
 from starflow.sources import tables as t
@@ -54,10 +56,12 @@ def staged_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_log_events(spark: SparkSession, root: str) -> DataFrame:
-    """Staged events, written to a staging folder and read back."""
+    """Staged events, written to a staging folder and read back; lines that are
+    not one JSON object go to the quarantine folder beside it."""
     path = new_run_dir(spark, "staging_events")
-    sinks.write_parquet(staged_events(spark, root), path)
-    return spark.read.parquet(path)
+    sinks.write_together({f"{path}/events": staged_events(spark, root),
+                          f"{path}/quarantine": staging.quarantine_lines(t.log_lines(spark, root))})
+    return spark.read.parquet(f"{path}/events")
 
 
 def log_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -177,7 +181,11 @@ def listeners_of_song(spark: SparkSession, root: str, title: str = DEFAULT_TITLE
 
 
 def csv_events_typed(spark: SparkSession, root: str) -> DataFrame:
-    return typed_csv.csv_events_typed(t.listen_csv(spark, root))
+    """Typed events; fields that are not numbers are reported in the errors folder."""
+    rows, path = t.listen_csv(spark, root), new_run_dir(spark, "csv_events_typed")
+    sinks.write_together({f"{path}/events": typed_csv.csv_events_typed(rows),
+                          f"{path}/errors": typed_csv.csv_parse_errors(rows)})
+    return spark.read.parquet(f"{path}/events")
 
 
 # --- usage reports --------------------------------------------------------------------
@@ -265,8 +273,9 @@ def artist_alias_clusters(spark: SparkSession, root: str) -> DataFrame:
 def _keyed_star(spark: SparkSession, root: str):
     songs_in = t.song_records(spark, root)
     songs, artists = keyed.keyed_songs(songs_in), keyed.keyed_artists(songs_in)
-    facts = keyed.keyed_songplays(t.log_events(spark, root), songs, artists)
-    return songs, artists, facts
+    # Reports do not use fact ids, and numbering would scan the log twice.
+    plays = keyed_plays(t.log_events(spark, root)).withColumn("songplay_id", F.lit(None).cast("bigint"))
+    return songs, artists, keyed.songplay_rows(plays, keyed.song_candidates(songs, artists))
 
 
 def top_songs_monthly(spark: SparkSession, root: str) -> DataFrame:

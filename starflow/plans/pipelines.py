@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.functions.text import has_user, user_id_of
-from starflow.operators.constraints import rejected_rows
+from starflow.operators.constraints import assert_no_violations, rejected_rows
 from starflow.operators.ids import dense_ids
 from starflow.operators.merge import upsert_columns
 from starflow.plans import keyed, lake, lookup, warehouse
@@ -37,10 +37,10 @@ TIME_SNAPSHOT_EVERY = 16
 
 
 def read_keyed_table(spark: SparkSession, root: str, table: str,
-                     before: int | None = None) -> DataFrame | None:
+                     before: int | None = None, versions: list[int] | None = None) -> DataFrame | None:
     """Content of a published keyed-star table (as of versions below ``before``)."""
     return read_versioned(spark, root, table, append_only=table in KEYED_APPEND_ONLY,
-                          before=before)
+                          before=before, versions=versions)
 
 
 def _new_only(batch: DataFrame, current: DataFrame | None, keys: Sequence[str]) -> DataFrame:
@@ -66,7 +66,8 @@ def keyed_rejects(song_records: DataFrame | None, events: DataFrame) -> DataFram
 
 def load_keyed_star(spark: SparkSession, target_root: str, events: DataFrame,
                     song_records: DataFrame | None = None,
-                    order: Sequence[str] = tuple(ARRIVAL), version: int | None = None) -> DataFrame:
+                    order: Sequence[str] = tuple(ARRIVAL), version: int | None = None,
+                    strict: bool = False) -> DataFrame:
     """Merge one batch into the keyed star and publish a new version.
 
     ``order`` is the arrival order of rows; its last column is the line in
@@ -74,29 +75,36 @@ def load_keyed_star(spark: SparkSession, target_root: str, events: DataFrame,
     With ``song_records`` the catalog is merged first. ``version`` pins the
     version to write (a replayed stream batch rewrites the same version
     from the versions before it, so a replay never applies a batch twice).
+    A ``strict`` load raises before it writes anything if a row breaks a NOT
+    NULL key; otherwise such rows go to the rejected table.
     Returns the published row counts (table_name, row_count).
     """
     order = list(order)
+    if strict:
+        assert_no_violations(keyed_rejects(song_records, events).groupBy(
+            "table_name", F.col("rule").alias("constraint_name")).agg(F.count(F.lit(1)).alias("violations")))
     if version is None:
         version = (current_version(spark, target_root) or 0) + 1
     vdir = version_dir(target_root, version)
-    prev_version = current_version(spark, target_root, before=version)
+    # Versions are written one after the other, so all earlier ones exist.
+    earlier = list(range(1, version))
+    prev_version = version - 1 or None
     prev_counts = ({} if prev_version is None else
                    {r.table_name: r.row_count for r in read_commit(spark, target_root, prev_version).collect()})
     new: dict[str, DataFrame] = {}
     if song_records is not None:
         new["songs"] = _new_only(keyed.keyed_songs(song_records),
-                                 read_keyed_table(spark, target_root, "songs", before=version),
+                                 read_keyed_table(spark, target_root, "songs", before=version, versions=earlier),
                                  ["song_id"])
         new["artists"] = _new_only(keyed.keyed_artists(song_records),
-                                   read_keyed_table(spark, target_root, "artists", before=version),
+                                   read_keyed_table(spark, target_root, "artists", before=version, versions=earlier),
                                    ["artist_id"])
         for name in ("songs", "artists"):
             sinks.write_parquet(new[name], f"{vdir}/{name}")
-        songs_all = read_keyed_table(spark, target_root, "songs", before=version)
+        songs_all = read_keyed_table(spark, target_root, "songs", before=version, versions=earlier)
         songs_all = (spark.read.parquet(f"{vdir}/songs") if songs_all is None
                      else songs_all.unionByName(spark.read.parquet(f"{vdir}/songs")))
-        artists_all = read_keyed_table(spark, target_root, "artists", before=version)
+        artists_all = read_keyed_table(spark, target_root, "artists", before=version, versions=earlier)
         artists_all = (spark.read.parquet(f"{vdir}/artists") if artists_all is None
                        else artists_all.unionByName(spark.read.parquet(f"{vdir}/artists")))
         sinks.write_parquet(keyed.song_candidates(songs_all, artists_all), f"{vdir}/candidates")
@@ -106,34 +114,32 @@ def load_keyed_star(spark: SparkSession, target_root: str, events: DataFrame,
     if candidates is None:
         raise ValueError("load the song catalog (song_records) before any log batch")
     plays = keyed_plays(events)
-    known_time = read_keyed_table(spark, target_root, "time", before=version)
+    known_time = read_keyed_table(spark, target_root, "time", before=version, versions=earlier)
     new["time"] = _new_only(keyed.keyed_time(events), known_time, ["start_time"])
     user_rows = plays.select(user_id_of("userId").alias("user_id"),
                              F.col("firstName").alias("first_name"),
                              F.col("lastName").alias("last_name"), "gender", "level", *order)
-    users = upsert_columns(read_keyed_table(spark, target_root, "users", before=version),
+    users = upsert_columns(read_keyed_table(spark, target_root, "users", before=version, versions=earlier),
                            user_rows, ["user_id"], ["level"], order)
     # Fact ids are dense from 1, so the next id follows the published count.
     start = prev_counts.get("songplays", 0) + 1
     facts = dense_ids(plays, order[:-1], order[-1], "songplay_id", start=start)
     new["songplays"] = keyed.songplay_rows(facts, candidates)
 
-    for name in ("time", "songplays"):
-        sinks.write_parquet(new[name], f"{vdir}/{name}")
+    tables = {f"{vdir}/{name}": new[name] for name in ("time", "songplays")}
+    tables |= {f"{vdir}/users": users, f"{vdir}/rejected": keyed_rejects(song_records, events)}
+    written = sinks.write_together(tables)
     if version % TIME_SNAPSHOT_EVERY == 0:
         delta = spark.read.parquet(f"{vdir}/time")
         whole = delta if known_time is None else known_time.unionByName(delta)
         sinks.write_parquet(whole, f"{vdir}/time{SNAPSHOT_SUFFIX}")
-    sinks.write_parquet(users, f"{vdir}/users")
-    sinks.write_parquet(keyed_rejects(song_records, events), f"{vdir}/rejected")
-    counts = []
-    for name in KEYED_TABLES:
-        written = spark.read.parquet(f"{vdir}/{name}").count() if name in new or name == "users" else 0
-        carried = prev_counts.get(name, 0) if name in KEYED_APPEND_ONLY else 0
-        counts.append((name, carried + written))
+    if song_records is not None:
+        written |= {f"{vdir}/{name}": spark.read.parquet(f"{vdir}/{name}").count() for name in ("songs", "artists")}
+    counts = [(name, written.get(f"{vdir}/{name}", 0) + (prev_counts.get(name, 0) if name in KEYED_APPEND_ONLY else 0))
+              for name in KEYED_TABLES]
     commit(spark, target_root, version,
            spark.createDataFrame(counts, "table_name string, row_count bigint"))
-    return spark.read.parquet(f"{vdir}/_commit")
+    return read_commit(spark, target_root, version)
 
 
 def build_warehouse_star(spark: SparkSession, database: str, log_lines: DataFrame,

@@ -1,22 +1,18 @@
-"""Listener similarity by MinHash locality-sensitive hashing.
-
-Each user's song set gets ``bands * rows`` MinHash values; users that agree
-on all values of some band become candidate pairs (pairs are formed only
-inside a band bucket, i.e. among users whose sets are likely similar, never
-among all users). Candidates whose set sizes alone rule out the threshold
-are dropped, and the remaining pairs get their exact Jaccard similarity from
-a join on shared songs. With 50 bands of 3 rows a pair of similarity 0.6
-is missed with probability about 5e-6.
+"""Listener similarity by exact set join.
+
+Every user's songs are ordered from the rarest to the most played. Two users
+whose song sets have Jaccard similarity t or more share a song among the first
+n - ceil(t * n) + 1 of each, so users meet only on those rare songs and no
+qualifying pair is lost. Pairs whose set sizes rule out the threshold are
+dropped, and the rest get their similarity from a join on shared songs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_SONGS = 5
-BANDS = 50
-ROWS = 3
 THRESHOLD = 0.5
 
 
@@ -28,30 +24,26 @@ def user_song_sets(songplays: DataFrame, min_songs: int = MIN_SONGS) -> DataFram
     return pairs.join(sizes, "user_id")
 
 
-def minhash_bands(sets: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """(user_id, band, bucket): one bucket key per band of each user's signature."""
-    n_hash = bands * rows
-    hashed = sets.select("user_id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(n_hash - 1)),
-        lambda i: F.xxhash64(F.col("song_id"), i))).alias("h", "v"))
-    mins = hashed.groupBy("user_id", "h").agg(F.min("v").alias("m"))
-    return (mins.groupBy("user_id", F.floor(F.col("h") / F.lit(rows)).alias("band"))
-            .agg(F.xxhash64(F.sort_array(F.collect_list(F.struct("h", "m")))).alias("bucket")))
+def rare_songs(sets: DataFrame, threshold: float) -> DataFrame:
+    """(user_id, n, song_id): the rarest songs of each user, enough to share one
+    with every user at least ``threshold`` similar."""
+    listeners = sets.groupBy("song_id").agg(F.count(F.lit(1)).alias("_users"))
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy("_users", "song_id"))
+    return (sets.join(listeners, "song_id").withColumn("_place", place)
+            .where(F.col("_place") <= F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1)
+            .select("user_id", "n", "song_id"))
 
 
 def similar_listeners(songplays: DataFrame, threshold: float = THRESHOLD,
                       min_songs: int = MIN_SONGS) -> DataFrame:
     """Pairs (user_a < user_b) with Jaccard similarity of their song sets >= ``threshold``."""
     sets = user_song_sets(songplays, min_songs)
-    sizes = sets.select("user_id", "n").distinct()
-    buckets = minhash_bands(sets)
-    a = buckets.select(F.col("user_id").alias("user_a"), "band", "bucket")
-    b = buckets.select(F.col("user_id").alias("user_b"), "band", "bucket")
-    cand = (a.join(b, ["band", "bucket"]).where(F.col("user_a") < F.col("user_b"))
-            .select("user_a", "user_b").distinct())
-    cand = (cand.join(sizes.select(F.col("user_id").alias("user_a"), F.col("n").alias("na")), "user_a")
-            .join(sizes.select(F.col("user_id").alias("user_b"), F.col("n").alias("nb")), "user_b")
-            .where(F.least("na", "nb") >= F.lit(threshold) * F.greatest("na", "nb")))
+    rare = rare_songs(sets, threshold)
+    a = rare.select(F.col("user_id").alias("user_a"), F.col("n").alias("na"), "song_id")
+    b = rare.select(F.col("user_id").alias("user_b"), F.col("n").alias("nb"), "song_id")
+    cand = (a.join(b, "song_id").where(F.col("user_a") < F.col("user_b"))
+            .where(F.least("na", "nb") >= F.lit(threshold) * F.greatest("na", "nb"))
+            .select("user_a", "user_b", "na", "nb").distinct())
     sa = sets.select(F.col("user_id").alias("user_a"), "song_id")
     sb = sets.select(F.col("user_id").alias("user_b"), "song_id")
     inter = (cand.join(sa, "user_a").join(sb, ["user_b", "song_id"])

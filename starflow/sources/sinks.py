@@ -4,8 +4,9 @@ clustered), appends to catalog tables and JDBC delivery."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -19,13 +20,16 @@ QUOTED_CSV_WRITE = {
 QUOTED_CSV_READ = {
     "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "mode": "FAILFAST",
+    "mode": "FAILFAST", "multiLine": "true",
 }
+# Values may hold line breaks, so a file is read by one task; this bounds it.
+CSV_ROWS_PER_FILE = 1_000_000
 
 
 def write_csv_quoted(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """UTF-8 CSV with a header, every field quoted, inner quotes doubled."""
-    df.write.mode(mode).options(**QUOTED_CSV_WRITE).csv(path)
+    (df.write.mode(mode).options(**QUOTED_CSV_WRITE)
+     .option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path))
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -35,20 +39,34 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
 
 
+def write_together(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Write each frame to its path at the same time; returns the row counts."""
+    def write(item: tuple[str, DataFrame]) -> int:
+        path, df = item
+        seen = Observation()
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        return seen.get.get("rows") or 0
+
+    with ThreadPoolExecutor(len(frames)) as pool:
+        return dict(zip(frames, pool.map(write, frames.items())))
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Replace an unpartitioned Parquet table."""
     df.write.mode(mode).parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str],
-                      mode: str = "overwrite") -> None:
+                      mode: str = "overwrite", tasks: int | None = None) -> None:
     """Replace a directory-partitioned Parquet table.
 
     The rebalance hint groups rows by partition values so each directory gets
-    few files, while AQE still splits a skewed partition value.
+    few files, while AQE still splits a skewed partition value. It balances
+    bytes; a table of very many small folders costs by folder instead, so it
+    is dealt out to a stated number of ``tasks``.
     """
-    (df.hint("rebalance", *cols).write.mode(mode)
-     .partitionBy(*cols).parquet(path))
+    df = df.repartition(tasks, *cols) if tasks else df.hint("rebalance", *cols)
+    df.write.mode(mode).partitionBy(*cols).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None,
@@ -68,8 +86,7 @@ def write_clustered(df: DataFrame, path: str, partition_keys: Sequence[str],
     (partition key, clustering key), so Parquet min/max statistics let a
     point lookup skip other files and row groups.
     """
-    n = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    (df.repartitionByRange(int(n), *partition_keys)
+    (df.repartitionByRange(*partition_keys)
      .sortWithinPartitions(*partition_keys, *clustering_keys)
      .write.mode(mode).parquet(path))
 
