@@ -72,8 +72,11 @@ def context_keys(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _tally(keys: list[np.ndarray], weights: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    k, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-    return k, np.bincount(inverse, np.concatenate(weights), minlength=len(k)).astype(np.int64)
+    k, n = np.concatenate(keys), np.concatenate(weights)
+    order = np.argsort(k)
+    k, n = k[order], n[order]
+    first = np.flatnonzero(np.concatenate((np.ones(min(len(k), 1), bool), k[1:] != k[:-1])))
+    return k[first], np.add.reduceat(n, first) if len(first) else n
 
 
 def _asked(docs: DataFrame, words: bool) -> DataFrame:
@@ -95,7 +98,7 @@ def _asked(docs: DataFrame, words: bool) -> DataFrame:
                 keys.append(k)
                 counts.append(n)
                 size += len(k)
-                if size > 4_000_000:
+                if size > 1_500_000:
                     k, n = _tally(keys, counts)
                     keys, counts, size = [k], [n], 0
         if keys:
@@ -200,7 +203,8 @@ def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         return values[at]
 
     columns = [[], [], [], []]
-    for first, data, ends, words, count in normal_form(docs["text"].to_pylist()):
+    pieces = (p for batch in docs.to_batches(max_chunksize=1000) for p in normal_form(batch["text"].to_pylist()))
+    for _, data, ends, words, count in pieces:
         total = np.concatenate(([0.0], np.cumsum(find(1, context_keys(data, ends)))))
         seen = find(0, words)
         known = np.concatenate(([0], np.cumsum(seen > 0)))
