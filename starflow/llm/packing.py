@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 
 from starflow.session import new_run_dir
 
+#: Ends a document in the packed token stream.
+END_ID = 2
 CLASSES = 256
 ROWS_PER_BLOCK = 20_000
 PIECES_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"

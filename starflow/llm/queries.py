@@ -15,10 +15,6 @@ from starflow.llm import (byte_model, line_dedup, mixing, packing, quality_model
                           similar_texts, toxicity, vectors)
 
 
-#: Ends a document in the packed token stream.
-END_ID = 2
-
-
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
@@ -42,7 +38,7 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in windows of 4096 tokens, with a
     checksum of its token ids."""
     pieces = packing.token_pieces(
-        _documents(spark, sf_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), END_ID)
+        _documents(spark, sf_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), packing.END_ID)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
