@@ -32,6 +32,8 @@ from starflow.llm.words import _LOWER, _SPACE, joined, mixed, run_hashes
 from starflow.session import new_run_dir
 
 DEPTH = 5
+#: Groups of contexts that tasks take one at a time.
+SHARDS = 512
 END = np.uint64(1)
 SCORED = ("doc_id long, held_out boolean, n_tokens long, n_known long, known_log double, score double")
 ASKED = "block int, kind int, key long, n long"
@@ -126,61 +128,78 @@ def _log_kt(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1.0) - np.log(np.pi)
 
 
-def tree_predictions(key: np.ndarray, n: np.ndarray, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For contexts that share their nearest byte: each bit's probability (one
-    row per key, mixed over depths 1 to ``depth``), and the nodes and
-    ln(weighted probability) of depth 1."""
-    x = (key & np.uint64(255)).astype(np.int64)
-    step = np.arange(8)
-    node = (1 << step) | (x[:, None] >> (8 - step))
-    bit = (x[:, None] >> (7 - step)) & 1
-    weight = np.repeat(n.astype(float), 8)
-    mix = below = None
-    for d in range(depth, 0, -1):
-        context = (key >> np.uint64(8 * (depth - d) + 8)).astype(np.int64)
-        ids, one, of = np.unique((context[:, None] * 256 + node).ravel(), return_index=True, return_inverse=True)
-        ones = np.bincount(of, weight * bit.ravel(), minlength=len(ids))
-        zeros = np.bincount(of, weight, minlength=len(ids)) - ones
-        own = _log_kt(zeros, ones)
-        kt = (np.where(bit.ravel() == 1, ones[of], zeros[of]) + 0.5) / (zeros[of] + ones[of] + 1)
-        if mix is None:
-            total, mix = own, kt
-        else:
-            children = np.bincount(of[below[0]], below[1], minlength=len(ids))
-            total = np.logaddexp(own, children) - np.log(2)
-            trust = np.exp(own - np.log(2) - total)[of]
-            mix = trust * kt + (1 - trust) * mix
-        below = (one, total)
-    return mix.reshape(-1, 8), ids % 256, total
+def tree_predictions(key: np.ndarray, n: np.ndarray, depth: int = DEPTH,
+                     top: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For contexts whose nearest ``top`` bytes no other call has: each bit's
+    probability (one row per key, mixed over depths ``top`` to ``depth``), and the
+    nodes (context * 256 + node) and ln(weighted probability) of depth ``top``."""
+    x, weight = (key & np.uint64(255)).astype(np.int64), n.astype(float)
+    probability, nodes, totals = np.empty((len(key), 8)), [], []
+    for step in range(8):  # the eight decisions of a byte never share a node
+        node, bit = (1 << step) | (x >> (8 - step)), (x >> (7 - step)) & 1
+        mix = below = None
+        for d in range(depth, top - 1, -1):
+            context = (key >> np.uint64(8 * (depth - d) + 8)).astype(np.int64)
+            ids, one, of = np.unique(context * 256 + node, return_index=True, return_inverse=True)
+            ones = np.bincount(of, weight * bit, minlength=len(ids))
+            zeros = np.bincount(of, weight, minlength=len(ids)) - ones
+            own = _log_kt(zeros, ones)
+            kt = (np.where(bit == 1, ones[of], zeros[of]) + 0.5) / (zeros[of] + ones[of] + 1)
+            if mix is None:
+                total, mix = own, kt
+            else:
+                children = np.bincount(of[below[0]], below[1], minlength=len(ids))
+                total = np.logaddexp(own, children) - np.log(2)
+                trust = np.exp(own - np.log(2) - total)[of]
+                mix = trust * kt + (1 - trust) * mix
+            below = (one, total)
+        probability[:, step] = mix
+        nodes.append(ids)
+        totals.append(total)
+    return probability, np.concatenate(nodes), np.concatenate(totals)
 
 
 def _predictions(grams: DataFrame) -> DataFrame:
-    """(key, value): log10 probability of the byte in its context."""
-    sharded = grams.withColumn("shard", F.shiftright("key", 8 * DEPTH))
+    """(key, value): log10 probability of the byte in its context.
+
+    Contexts are dealt out by their two nearest bytes. The depths above, at most
+    256 contexts of 255 nodes, are summed up and sent back to all tasks.
+    """
+    nearest = 8 * DEPTH
+    sharded = grams.withColumn("shard", F.pmod(F.xxhash64(F.shiftright("key", nearest - 8)), F.lit(SHARDS)))
 
     def weigh(shard: pd.DataFrame) -> pd.DataFrame:
-        _, node, total = tree_predictions(shard["key"].to_numpy(np.uint64), shard["n"].to_numpy())
-        return pd.DataFrame({"node": node, "total": total})
-
-    bits = np.zeros((256, 2))
-    for x, n in grams.groupBy((F.col("key") % 256).alias("x")).agg(F.sum("n")).collect():  # 256 bytes at most
-        for j in range(8):
-            bits[(1 << j) | (x >> (8 - j)), x >> (7 - j) & 1] += n
-    children = np.zeros(256)
-    for node, total in (sharded.groupBy("shard").applyInPandas(weigh, "node int, total double")
-                        .groupBy("node").agg(F.sum("total")).collect()):
-        children[node] = total
-    own = _log_kt(bits[:, 0], bits[:, 1])
-    trust = np.exp(own - np.logaddexp(own, children))
-    root = (bits + 0.5) / (bits.sum(1, keepdims=True) + 1)
+        _, node, total = tree_predictions(shard["key"].to_numpy(np.uint64), shard["n"].to_numpy(), top=2)
+        return pd.DataFrame({"context": node >> 16, "node": node & 255, "total": total})
+
+    bits = np.zeros((256, 256, 2))
+    pairs = (grams.groupBy(F.shiftright("key", nearest).alias("context"), (F.col("key") % 256).alias("x"))
+             .agg(F.sum("n").alias("n")).toPandas())  # 65,536 pairs of bytes at most
+    x = pairs["x"].to_numpy()
+    for step in range(8):
+        np.add.at(bits, (pairs["context"].to_numpy(), (1 << step) | (x >> (8 - step)), (x >> (7 - step)) & 1), pairs["n"].to_numpy())
+    children = np.zeros((256, 256))
+    below = (sharded.groupBy("shard").applyInPandas(weigh, "context long, node long, total double")
+             .groupBy("context", "node").agg(F.sum("total").alias("total")).toPandas())
+    children[below["context"].to_numpy(), below["node"].to_numpy()] = below["total"].to_numpy()
+
+    def level(bits: np.ndarray, children: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        own = _log_kt(bits[..., 0], bits[..., 1])
+        both = np.logaddexp(own, children)
+        return np.exp(own - both), (bits + 0.5) / (bits.sum(-1, keepdims=True) + 1), both - np.log(2)
+
+    trust1, kt1, total = level(bits, children)
+    trust0, kt0, _ = level(bits.sum(0), total.sum(0))
 
     def predict(shard: pd.DataFrame) -> pd.DataFrame:
         key = shard["key"].to_numpy(np.uint64)
-        mix, _, _ = tree_predictions(key, shard["n"].to_numpy())
-        x, step = (key & np.uint64(255)).astype(np.int64)[:, None], np.arange(8)
-        node, bit = (1 << step) | (x >> (8 - step)), (x >> (7 - step)) & 1
-        mix = trust[node] * root[node, bit] + (1 - trust[node]) * mix
-        return pd.DataFrame({"key": shard["key"], "value": np.log10(mix).sum(1)})
+        mix, _, _ = tree_predictions(key, shard["n"].to_numpy(), top=2)
+        x, context, value = (key & np.uint64(255)).astype(np.int64), (key >> np.uint64(nearest)).astype(np.int64), 0.0
+        for step in range(8):
+            node, bit = (1 << step) | (x >> (8 - step)), (x >> (7 - step)) & 1
+            p = trust1[context, node] * kt1[context, node, bit] + (1 - trust1[context, node]) * mix[:, step]
+            value = value + np.log10(trust0[node] * kt0[node, bit] + (1 - trust0[node]) * p)
+        return pd.DataFrame({"key": shard["key"], "value": value})
 
     return sharded.groupBy("shard").applyInPandas(predict, "key long, value double")
 
