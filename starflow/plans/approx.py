@@ -24,6 +24,8 @@ QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.01
 NEVER_SHARE = 0.009
 SUMMARY_COUNTERS = 2_000
+# Summaries of a day that one task merges at most, for up to 64^3 input partitions.
+MERGE_WIDTH = 64
 
 
 def approx_distinct_listeners_per_song(songplays: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def _partition_summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
 
 
 def _merge_summaries(summaries: pd.DataFrame) -> pd.DataFrame:
-    return _fold(None, summaries)[[*_KEYS, "n"]]
+    return _fold(None, summaries)[[*_KEYS, "n"]].assign(part=summaries["part"].iloc[0])
 
 
 def approx_top_songs_daily(events: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def approx_top_songs_daily(events: DataFrame) -> DataFrame:
 
     Each partition reduces its plays to a Misra-Gries summary per day (at
     most ``SUMMARY_COUNTERS`` counters), the summaries of a day are merged
-    in one group, and the day's exact play count comes from a plain
+    level by level, and the day's exact play count comes from a plain
     aggregation. A summary under-counts by at most N/(counters+1); the
     estimate adds half that bound, and songs are reported when the estimate
     reaches the midpoint of the 0.9% and 1% shares.
@@ -104,8 +106,11 @@ def approx_top_songs_daily(events: DataFrame) -> DataFrame:
                     & F.col("artist").isNotNull())
              .select(F.to_date(from_epoch_millis("ts")).alias("day"), "song", "artist"))
     totals = plays.groupBy("day").agg(F.count(F.lit(1)).alias("_plays"))
-    summaries = plays.mapInPandas(_partition_summaries, SUMMARY_SCHEMA)
-    merged = summaries.groupBy("day").applyInPandas(_merge_summaries, SUMMARY_SCHEMA)
+    merged = (plays.mapInPandas(_partition_summaries, SUMMARY_SCHEMA)
+              .withColumn("part", F.spark_partition_id().cast("bigint")))
+    for part in (F.floor(F.col("part") / MERGE_WIDTH), F.floor(F.col("part") / MERGE_WIDTH), F.lit(0)):
+        merged = (merged.withColumn("part", part.cast("bigint")).groupBy("day", "part")
+                  .applyInPandas(_merge_summaries, f"{SUMMARY_SCHEMA}, part bigint"))
     bound = F.col("_plays") / F.lit(SUMMARY_COUNTERS + 1)
     est = F.col("n") + bound / 2
     threshold = F.col("_plays") * F.lit((HEAVY_SHARE + NEVER_SHARE) / 2)

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starflow.functions.text import has_user, user_id_of
 from starflow.operators.constraints import assert_no_violations, rejected_rows
@@ -37,10 +38,11 @@ TIME_SNAPSHOT_EVERY = 16
 
 
 def read_keyed_table(spark: SparkSession, root: str, table: str,
-                     before: int | None = None, versions: list[int] | None = None) -> DataFrame | None:
+                     before: int | None = None, versions: list[int] | None = None,
+                     schema: StructType | None = None) -> DataFrame | None:
     """Content of a published keyed-star table (as of versions below ``before``)."""
     return read_versioned(spark, root, table, append_only=table in KEYED_APPEND_ONLY,
-                          before=before, versions=versions)
+                          before=before, versions=versions, schema=schema)
 
 
 def _new_only(batch: DataFrame, current: DataFrame | None, keys: Sequence[str]) -> DataFrame:
@@ -114,12 +116,15 @@ def load_keyed_star(spark: SparkSession, target_root: str, events: DataFrame,
     if candidates is None:
         raise ValueError("load the song catalog (song_records) before any log batch")
     plays = keyed_plays(events)
-    known_time = read_keyed_table(spark, target_root, "time", before=version, versions=earlier)
-    new["time"] = _new_only(keyed.keyed_time(events), known_time, ["start_time"])
+    times = keyed.keyed_time(events)
+    known_time = read_keyed_table(spark, target_root, "time", before=version, versions=earlier,
+                                  schema=times.schema)
+    new["time"] = _new_only(times, known_time, ["start_time"])
     user_rows = plays.select(user_id_of("userId").alias("user_id"),
                              F.col("firstName").alias("first_name"),
                              F.col("lastName").alias("last_name"), "gender", "level", *order)
-    users = upsert_columns(read_keyed_table(spark, target_root, "users", before=version, versions=earlier),
+    users = upsert_columns(read_keyed_table(spark, target_root, "users", before=version, versions=earlier,
+                                            schema=user_rows.drop(*order).schema),
                            user_rows, ["user_id"], ["level"], order)
     # Fact ids are dense from 1, so the next id follows the published count.
     start = prev_counts.get("songplays", 0) + 1
