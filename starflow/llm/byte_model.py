@@ -216,10 +216,13 @@ def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
 
     def find(table: int, asked: np.ndarray) -> np.ndarray:
         keys, values = tables[table]
+        order = np.argsort(asked)  # ascending lookups stay in the CPU's cache
+        asked, found = asked[order], np.empty(len(asked))
         at = np.searchsorted(keys, asked)
-        if len(asked) and (at[-1] == len(keys) or (keys[np.minimum(at, len(keys) - 1)] != asked).any()):
+        if len(asked) and (at[-1] == len(keys) or (keys[at] != asked).any()):
             raise RuntimeError("the input's partitions changed between two reads; store it as a table first")
-        return values[at]
+        found[order] = values[at]
+        return found
 
     columns = [[], [], [], []]
     pieces = (p for batch in docs.to_batches(max_chunksize=1000) for p in normal_form(batch["text"].to_pylist()))
