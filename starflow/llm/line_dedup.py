@@ -43,7 +43,9 @@ def chunks(data: bytes, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
     first = np.concatenate(([0], last[:-1] + 1))
     h = run_hashes(b, first, last)
     text = np.searchsorted(sizes, first, "right") - 1
-    roll = mixed(h * np.uint64(3) + np.concatenate((h[:1], h[:-1])))
+    before = np.concatenate((h[:1], h[:-1]))
+    before[first == sizes[text]] = 0  # a text's chunks do not depend on the text in front of it
+    roll = mixed(h * np.uint64(3) + before)
     ends = roll % np.uint64(LINES_PER_CHUNK) == 0
     ends[-1:] = True
     ends[:-1] |= text[1:] != text[:-1]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starflow.llm import (byte_model, chat, line_dedup, mixing, packing, quality_model, rules,
                           similar_texts, toxicity, vectors)
+from starflow.llm.words import joined
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long"
 WORDS = [a + b + c for a in ("ka", "lo", "mi") for b in ("ra", "ne", "so") for c in ("", "t", "nu")]
@@ -139,6 +140,16 @@ def test_repeated_passages_go_once(spark):
         assert out[i].startswith(_text(i, 90)[:300]) and out[i].endswith(_text(50 + i, 90)[-300:])
 
 
+def test_chunks_do_not_depend_on_neighbours():
+    text = "\n".join(_text(i, 12) for i in range(12))
+    found = set()
+    for i in range(20):
+        (_, data, sizes), = joined([_text(200 + i, 12), text])
+        of, first, last, *_ = line_dedup.chunks(data, sizes)
+        found.add(tuple(zip(first[of == 1] - sizes[1], last[of == 1] - sizes[1])))
+    assert len(found) == 1
+
+
 def test_text_scores(spark, docs):
     held = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     rows = byte_model.score_texts(docs, held).collect()
