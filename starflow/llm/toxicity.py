@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Set
 
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
@@ -51,22 +51,24 @@ def _beginnings(text: str) -> set[str]:
 def learn_lexicon(texts: DataFrame, least: int = 5, purity: float = 0.9) -> dict[str, float]:
     """Word beginnings (with a closing space: whole words) and their share of
     toxic texts. ``texts`` has text and toxic."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        toxic, clean = Counter(), Counter()
-        for batch in batches:
-            for text, label in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                (toxic if label else clean).update(_beginnings(text or ""))
-        terms = list(toxic)  # a term of clean texts only is never chosen
-        only_clean = [t for t in clean if clean[t] > 1 and t not in toxic]
-        terms += only_clean
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(terms, pa.string()), pa.array([toxic[t] for t in terms], pa.int64()),
-             pa.array([clean[t] for t in terms], pa.int64())], names=["term", "toxic", "clean"])
-
-    terms = (texts.select("text", "toxic").mapInArrow(count, "term string, toxic long, clean long")
-             .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-             .where((F.col("toxic") >= least) & (F.col("toxic") >= purity * (F.col("toxic") + F.col("clean")))))
-    found = {t: n / (n + c + 1) for t, n, c in terms.collect()}  # bounded by the labelled sample
+    def totals(some: DataFrame, among: Set[str] | None = None) -> dict[str, int]:
+        """Number of texts with each term; of all terms in at least ``least``, or of those in ``among``."""
+        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = Counter()
+            for batch in batches:
+                for text in batch[0].to_pylist():
+                    terms = _beginnings(text or "")
+                    seen.update(terms if among is None else terms & among)
+            yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())],
+                                             names=["term", "n"])
+
+        sums = some.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+        return dict(map(tuple, sums.where(F.col("n") >= (least if among is None else 1)).collect()))
+
+    is_toxic = F.coalesce(F.col("toxic").cast("boolean"), F.lit(False))
+    toxic = totals(texts.where(is_toxic))  # bounded by the labelled sample
+    clean = totals(texts.where(~is_toxic), set(toxic))
+    found = {t: n / (n + clean.get(t, 0) + 1) for t, n in toxic.items() if n >= purity * (n + clean.get(t, 0))}
     return {t: v for t, v in found.items() if not any(t[:n] in found for n in range(3, len(t)))}
 
 

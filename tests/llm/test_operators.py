@@ -175,3 +175,11 @@ def test_models_separate_made_up_classes(spark, docs):
     scores = toxicity.score_toxicity(df, labels, F.crc32(F.col("doc_id").cast("string")) % 3 == 1).collect()
     assert len(scores) == df.count()
     assert np.mean([r.predicted == int(r.doc_id >= 300) for r in scores if r.doc_id and r.doc_id >= 60]) > 0.9
+
+
+def test_lexicon_does_not_depend_on_partitions(spark):
+    # Made-up texts; "zorgle" stands for an insult and "plain" for an ordinary word.
+    rows = [("plain zorgle", 1.0)] * 5 + [("plain", 0.0)] * 10
+    found = [toxicity.learn_lexicon(spark.createDataFrame(spark.sparkContext.parallelize(rows, n), "text string, toxic double"))
+             for n in (1, 15)]
+    assert found[0] == found[1] == {"zor": 5 / 6}
