@@ -1,13 +1,16 @@
-"""Remove passages of several lines that other documents repeat.
+"""Remove passages of whole lines that other documents repeat.
 
 Texts are read as lines; a long line is wrapped at its sentence ends, so
-passages are also found in texts without line breaks. A rolling hash over the
-last two line hashes decides where a chunk of lines ends. The same lines thus
-get the same chunks wherever they stand. Chunks that occur again, in runs of
-at least ``min_words`` words and two lines, are compared byte by byte, and all
-but the first occurrence (by doc_id) are removed.
+passages are also found in texts without line breaks. A passage is a run of
+lines with at least ``min_words`` words, be it one line or many. Two texts that
+share one also share every shortest run of that many words inside it, so the
+hashes of these runs find all passages. In texts with a hit, the shortest runs
+from each line onwards and back are compared by a cryptographic digest; together
+they cover a shared passage up to its first and last line. All but the first
+occurrence (by doc_id) of each run are removed, so every removed line stays in
+an earlier place.
 
-Only hashes are exchanged for all chunks; text moves for repeated ones.
+Only hashes are exchanged for all runs.
 
 Defined results: NULL stays NULL and empty stays empty; every document stays,
 with an empty text if all of it is repeated; rows with equal doc_id and text
@@ -17,22 +20,26 @@ count as one document; an empty table stays empty. Other columns pass through.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from starflow.llm.words import joined, mixed, run_hashes
+from starflow.llm.words import joined, run_hashes
 from starflow.session import new_run_dir
 
-#: On average every second line ends a chunk.
-LINES_PER_CHUNK = 2
 
+def line_runs(data: bytes, sizes: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """(text, first, last, core, shortest) of runs of lines in joined texts.
 
-def chunks(data: bytes, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(text, first, last, lines, words, hash) of each chunk of joined texts;
-    first and last are its place in ``data``, without the closing separator."""
+    They are the shortest runs with ``min_words`` words from each line onwards
+    and from each line back. first and last are a run's place in ``data``,
+    without the closing separator. ``shortest`` marks runs that hold no other;
+    each run holds one of these, and core is the number of its last line.
+    """
     b = np.frombuffer(data, np.uint8)
     stop = np.zeros(len(b) + 1, bool)
     stop[-1] = True
@@ -41,117 +48,103 @@ def chunks(data: bytes, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
     stop[1:-1] |= (b[1:] == 32) & sentence
     last = np.flatnonzero(stop)
     first = np.concatenate(([0], last[:-1] + 1))
-    h = run_hashes(b, first, last)
     text = np.searchsorted(sizes, first, "right") - 1
-    before = np.concatenate((h[:1], h[:-1]))
-    before[first == sizes[text]] = 0  # a text's chunks do not depend on the text in front of it
-    roll = mixed(h * np.uint64(3) + before)
-    ends = roll % np.uint64(LINES_PER_CHUNK) == 0
-    ends[-1:] = True
-    ends[:-1] |= text[1:] != text[:-1]
-    end = np.flatnonzero(ends)
-    begin = np.concatenate(([0], end[:-1] + 1))
-    place = (np.arange(len(h)) - np.repeat(begin, end - begin + 1)).astype(np.uint64)
-    whole = mixed(np.add.reduceat(mixed(h + place), begin)) if len(begin) else h
-    spaces = np.concatenate(([0], np.cumsum((b == 32) | (b == 10))))
-    return (text[begin], first[begin], last[end], end - begin + 1,
-            spaces[last[end]] - spaces[first[begin]] + 1, whole)
-
-
-def _numbered(text: np.ndarray) -> np.ndarray:
-    """Number of each chunk within its text."""
-    return np.arange(len(text)) - np.searchsorted(text, text)
-
-
-def _all_chunks(docs: DataFrame) -> DataFrame:
+
+    word = (b != 32) & ((b < 9) | (b > 13))
+    word[1:] &= ~word[:-1]
+    words = np.concatenate(([0], np.cumsum(word)))[np.append(first, len(b))]
+    onwards = np.searchsorted(words, words[:-1] + min_words) - 1
+    back = np.searchsorted(words, words[1:] - min_words, "right") - 1
+    a = np.flatnonzero(onwards < len(text))
+    a = a[text[onwards[a]] == text[a]]
+    z = np.flatnonzero(back >= 0)
+    z = z[(text[back[z]] == text[z]) & (onwards[back[z]] < z)]
+    begin, end = np.concatenate((a, back[z])), np.concatenate((onwards[a], z))
+    core = onwards[begin]
+    return (text[begin], first[begin], last[end], core - np.searchsorted(text, text[begin]),
+            (core == end) & (back[end] == begin))
+
+
+def _shortest_runs(docs: DataFrame, min_words: int) -> DataFrame:
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch[0].to_numpy()
             for at, data, sizes in joined(batch[1].to_pylist()):
-                text, _, _, _, _, h = chunks(data, sizes)
+                text, first, last, core, shortest = line_runs(data, sizes, min_words)
+                h = run_hashes(np.frombuffer(data, np.uint8), first[shortest], last[shortest])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[at + text]), pa.array(_numbered(text), pa.int32()), pa.array(h.view(np.int64))],
-                    names=["key", "part", "hash"])
+                    [pa.array(keys[at + text[shortest]]), pa.array(core[shortest], pa.int32()), pa.array(h.view(np.int64))],
+                    names=["key", "core", "hash"])
 
-    return docs.select("key", "text").mapInArrow(split, "key long, part int, hash long")
+    return docs.select("key", "text").mapInArrow(split, "key long, core int, hash long")
 
 
-def _long_runs(candidates: DataFrame, min_words: int) -> DataFrame:
-    """(key, doc_id, part, chunk) of repeated chunks in long enough runs.
+def _runs_around(candidates: DataFrame, min_words: int) -> DataFrame:
+    """(key, doc_id, span, digest) of all runs that hold a repeated shortest one.
 
-    ``candidates`` has key, doc_id, text and parts, the repeated ones.
+    ``candidates`` has key, doc_id, text and cores, those of the repeated ones.
+    A span is a run's first byte in its text and, in the lower half, the byte
+    after its separator.
     """
     def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, ids, parts = batch[0].to_pylist(), batch[1].to_pylist(), batch[3]
+            keys, ids, cores = batch[0].to_pylist(), batch[1].to_pylist(), batch[3]
             for at, data, sizes in joined(batch[2].to_pylist()):
-                text, first, last, lines, words, _ = chunks(data, sizes)
-                starts = np.searchsorted(text, np.arange(len(sizes)))
-                hit = np.zeros(len(text) + 1, bool)
-                for i in range(len(sizes) - 1):
-                    hit[starts[i] + parts[at + i].values.to_numpy()] = True
-                number = _numbered(text)
-                new = np.concatenate(([True], ~hit[:-2] | (text[1:] != text[:-1])))
-                run = np.cumsum(new & hit[:-1])
-                total, height = np.bincount(run, words * hit[:-1]), np.bincount(run, lines * hit[:-1])
-                keep = np.flatnonzero(hit[:-1] & (total[run] >= min_words) & (height[run] >= 2))
+                text, first, last, core, _ = line_runs(data, sizes, min_words)
+                hits = [cores[at + i].values.to_numpy().astype(np.int64) + (i << 32) for i in range(len(sizes) - 1)]
+                keep = np.flatnonzero(np.isin(core + (text << 32), np.concatenate(hits)))
+                text, first, last = text[keep], first[keep], last[keep]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([keys[at + t] for t in text[keep]], pa.int64()),
-                    pa.array([ids[at + t] for t in text[keep]], pa.int64()),
-                    pa.array(number[keep], pa.int32()),
-                    pa.array([data[a:b] for a, b in zip(first[keep], last[keep])], pa.binary())],
-                    names=["key", "doc_id", "part", "chunk"])
-
-    return (candidates.select("key", F.col("doc_id").cast("long"), "text", "parts")
-            .mapInArrow(pick, "key long, doc_id long, part int, chunk binary"))
-
-
-def _without(docs: DataFrame) -> DataFrame:
-    """(key, text) with the listed parts cut out, separators included."""
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out, parts = [], batch[2]
-            for at, data, sizes in joined(batch[1].to_pylist()):
-                text, first, _, _, _, _ = chunks(data, sizes)
-                starts = np.searchsorted(text, np.arange(len(sizes)))
-                for i in range(len(sizes) - 1):
-                    edges = np.append(first[starts[i]:starts[i + 1]], sizes[i + 1])
-                    gone = set(parts[at + i].as_py())
-                    kept = b"".join(data[edges[j]:edges[j + 1]] for j in range(len(edges) - 1) if j not in gone)
-                    # The last text of a buffer has no separator behind it.
-                    ends = len(edges) - 2 not in gone and sizes[i + 1] <= len(data)
-                    out.append((kept[:-1] if ends else kept).decode("utf-8", "surrogatepass"))
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array(out, pa.string())], names=["key", "text"])
-
-    return docs.select("key", "text", "gone").mapInArrow(cut, "key long, text string")
-
-
-def repeated_chunks(docs: DataFrame, min_words: int = 20) -> DataFrame:
-    """(key, doc_id, part): chunks to remove. ``docs`` has key, doc_id, text."""
+                    pa.array([keys[at + t] for t in text], pa.int64()),
+                    pa.array([ids[at + t] for t in text], pa.int64()),
+                    pa.array(((first - sizes[text]) << 32) + last + 1 - sizes[text], pa.int64()),
+                    pa.array([blake2b(data[a:z], digest_size=16).digest() for a, z in zip(first, last)], pa.binary())],
+                    names=["key", "doc_id", "span", "digest"])
+
+    return (candidates.select("key", F.col("doc_id").cast("long"), "text", "cores")
+            .mapInArrow(pick, "key long, doc_id long, span long, digest binary"))
+
+
+@F.arrow_udf(StringType())
+def _without(text: pa.Array, gone: pa.Array) -> pa.Array:
+    """Texts with the listed spans cut out; NULL where there is no text."""
+    out = []
+    for whole, spans in zip(text, gone):
+        if not whole.is_valid:
+            out.append(None)
+            continue
+        data, kept, at = whole.as_py().encode("utf-8", "surrogatepass"), [], 0
+        for span in sorted(spans.as_py()):
+            kept.append(data[at:max(at, span >> 32)])
+            at = max(at, span & 0xFFFFFFFF)
+        out.append(b"".join([*kept, data[at:]]).decode("utf-8", "surrogatepass"))
+    return pa.array(out, pa.string())
+
+
+def repeated_runs(docs: DataFrame, min_words: int = 20) -> DataFrame:
+    """(key, span): runs of lines to remove. ``docs`` has key, doc_id, text."""
     spark = docs.sparkSession
     path = new_run_dir(spark, "lines")
-    _all_chunks(docs).write.parquet(f"{path}/chunks")
-    every = spark.read.parquet(f"{path}/chunks")
+    _shortest_runs(docs, min_words).write.parquet(f"{path}/shortest")
+    every = spark.read.parquet(f"{path}/shortest")
     repeated = every.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    hits = every.join(repeated, "hash", "left_semi").groupBy("key").agg(F.collect_set("part").alias("parts"))
-    runs = _long_runs(docs.dropDuplicates(["key"]).join(hits, "key"), min_words)
+    hits = every.join(repeated, "hash", "left_semi").groupBy("key").agg(F.collect_set("core").alias("cores"))
+    runs = _runs_around(docs.dropDuplicates(["key"]).join(hits, "key"), min_words)
     runs.write.parquet(f"{path}/runs")
     runs = spark.read.parquet(f"{path}/runs")
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "part")
-    first = runs.groupBy("chunk").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return runs.join(first, "chunk").where(place != F.col("first")).select("key", "doc_id", "part")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "span")
+    first = runs.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return runs.join(first, "digest").where(place != F.col("first")).select("key", "span")
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; needs doc_id and text."""
     key = F.xxhash64("doc_id", "text")
-    keyed = docs.withColumn("_key", key)
-    slim = docs.select(key.alias("key"), "doc_id", "text")
-    gone = repeated_chunks(slim, min_words).groupBy("key").agg(F.collect_set("part").alias("gone"))
+    gone = (repeated_runs(docs.select(key.alias("key"), "doc_id", "text"), min_words)
+            .groupBy(F.col("key").alias("_key")).agg(F.collect_set("span").alias("_gone")))
     path = new_run_dir(docs.sparkSession, "lines")
     gone.write.parquet(path)
-    gone = docs.sparkSession.read.parquet(path)
-    cleaned = _without(slim.join(gone, "key").dropDuplicates(["key"])).select(
-        F.col("key").alias("_key"), F.col("text").alias("_text"), F.lit(True).alias("_cut"))
-    text = F.when(F.col("_cut"), F.col("_text")).otherwise(F.col("text"))
-    return (keyed.join(cleaned, "_key", "left").withColumn("text", text).select(*docs.columns))
+    cut = F.col("_gone").isNotNull()
+    text = F.when(cut, _without(F.when(cut, F.col("text")), F.col("_gone"))).otherwise(F.col("text"))
+    return (docs.withColumn("_key", key).join(docs.sparkSession.read.parquet(path), "_key", "left")
+            .withColumn("text", text).select(*docs.columns))

@@ -140,14 +140,29 @@ def test_repeated_passages_go_once(spark):
         assert out[i].startswith(_text(i, 90)[:300]) and out[i].endswith(_text(50 + i, 90)[-300:])
 
 
-def test_chunks_do_not_depend_on_neighbours():
+def test_runs_do_not_depend_on_neighbours():
     text = "\n".join(_text(i, 12) for i in range(12))
     found = set()
     for i in range(20):
         (_, data, sizes), = joined([_text(200 + i, 12), text])
-        of, first, last, *_ = line_dedup.chunks(data, sizes)
-        found.add(tuple(zip(first[of == 1] - sizes[1], last[of == 1] - sizes[1])))
-    assert len(found) == 1
+        of, first, last, core, _ = line_dedup.line_runs(data, sizes, 20)
+        found.add(tuple(zip(first[of == 1] - sizes[1], last[of == 1] - sizes[1], core[of == 1])))
+    assert len(found) == 1 and found != {()}
+
+
+def test_exactly_the_repeated_lines_go(spark):
+    line = lambda seed, n: _text(seed, n).replace(".", "")
+    passages = ["\n".join(line(300 + 9 * i + j, n) for j, n in enumerate(sizes)) for i, sizes in enumerate(
+        [(21,), (60,), (11, 11), (2, 25, 3), (3, 2, 30, 1, 30, 2), (7, 7, 7, 7), (10,) * 6])]
+    passages.append(line(400, 25) + "\n\n" + line(401, 25))
+    short = line(500, 10) + "\n" + line(501, 9)
+    rows = [(10 * i + j, f"{line(600 + 10 * i + j, 30)}\n{p}\n{line(800 + 10 * i + j, 30)}")
+            for i, p in enumerate([*passages, short]) for j in range(3)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    out = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(df).collect()}
+    for k, text in rows:
+        i, j = divmod(k, 10)
+        assert out[k] == (text.replace(passages[i] + "\n", "") if j and i < len(passages) else text)
 
 
 def test_text_scores(spark, docs):
