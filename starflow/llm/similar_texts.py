@@ -14,7 +14,7 @@
 4. The forest's pairs are verified on their texts. Where one fails, all pairs
    of that bucket that still join different components are verified too.
 
-The bucket of a shingle that very many groups share is split into blocks that
+The bucket of a shingle that very many members share is split into blocks that
 meet two by two. Every written table lies in the shared folder.
 
 Defined results: NULL and empty texts have no shingles and link with nothing;
@@ -160,6 +160,26 @@ def _close_pairs(sketch: np.ndarray, n: np.ndarray, key: np.ndarray, must: np.nd
     return tuple(np.concatenate(c) for c in zip(*out))
 
 
+def _in_blocks(tokens: DataFrame, members: DataFrame) -> DataFrame:
+    """The members of all groups that meet, under a key for each two blocks.
+
+    ``tokens`` has grp and bucket, ``members`` grp, doc and what is compared.
+    """
+    sizes = members.groupBy("grp").agg(F.count(F.lit(1)).alias("size"))
+    shared = (tokens.join(sizes, "grp").groupBy("bucket")
+              .agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups"))
+    inner = sizes.where("size > 1")
+    met = tokens.join(shared, "bucket").unionByName(inner.withColumn("bucket", F.col("grp")))
+    # Two blocks of a large bucket meet under one key; a small bucket is one block.
+    blocks = F.ceil(F.col("size") / BUCKET).cast("int")
+    block = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (met.withColumn("blocks", blocks).join(members, "grp")
+            .withColumn("block", block).withColumn("other", other)
+            .withColumn("key", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")))
+            .drop("size", "blocks", "block", "other", "grp"))
+
+
 def _bucket_pairs(buckets: DataFrame, percent: int, forest: bool) -> DataFrame:
     """Candidate pairs of each bucket: a spanning forest, or all between
     different components."""
@@ -251,18 +271,7 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     groups = full.groupBy("grp").agg(F.min("doc_id").alias("doc_id"))
     tokens = (full.join(groups, ["grp", "doc_id"], "left_semi")
               .select("grp", F.explode("prefix").alias("bucket")))
-    shared = tokens.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    inner = members.groupBy("grp").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    met = tokens.join(shared, "bucket").unionByName(inner.withColumn("bucket", F.col("grp")))
-    # Two blocks of a large bucket meet under one key; a small bucket is one block.
-    blocks = F.ceil(F.col("size") / BUCKET).cast("int")
-    block = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    buckets = (met.withColumn("blocks", blocks).join(members, "grp")
-               .withColumn("block", block).withColumn("other", other)
-               .withColumn("key", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")))
-               .drop("size", "blocks", "block", "other", "grp"))
-    buckets = stored(buckets, "buckets")
+    buckets = stored(_in_blocks(tokens, members), "buckets")
 
     found = stored(_bucket_pairs(buckets.withColumn("comp", F.col("doc")), percent, forest=True), "found")
     checked = stored(_verified(found.select("a", "b").distinct(), docs, k, percent), "checked")

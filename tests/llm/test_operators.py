@@ -129,6 +129,15 @@ def test_similar_documents_match_brute_force(spark, docs, k, percent):
     assert {i: (got[i].n_shingles, got[i].component_id) for i in sets} == {i: (len(s), comp[i]) for i, s in sets.items()}
 
 
+def test_large_groups_are_dealt_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "BUCKET", 8)
+    tokens = spark.createDataFrame([(1, 7), (2, 7)], "grp long, bucket long")
+    members = spark.range(80).select((F.col("id") % 2 + 1).alias("grp"), F.col("id").alias("doc"))
+    rows = similar_texts._in_blocks(tokens, members).where("bucket = 7")
+    assert rows.select("doc").distinct().count() == 80
+    assert rows.groupBy("key").count().agg(F.max("count")).first()[0] < 40
+
+
 def test_repeated_passages_go_once(spark):
     passage = "\n".join(_text(100 + i, 12) for i in range(12))
     rows = [(i, _text(i, 90) + "\n" + passage + "\n" + _text(50 + i, 90)) for i in range(4)] + [(8, None), (9, "")]
