@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflow.llm import (byte_model, line_dedup, mixing, packing, quality_model, rules,
-                          similar_texts, toxicity, vectors)
+from starflow.llm import (byte_model, fill_middle, line_dedup, merkle, mixing, packing,
+                          quality_model, rules, similar_texts, token_files, toxicity, vectors)
+from starflow.session import new_run_dir
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,3 +79,37 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     return toxicity.score_toxicity(_documents(spark, sf_dir), labels, held_out)
+
+
+def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document's token ids lie in the files written for the corpus,
+    with a checksum of what was read back."""
+    path = new_run_dir(spark, "token_files")
+    token_files.write_token_files(_documents(spark, sf_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
+                                  packing.END_ID, f"{path}/files")
+    found = token_files.read_token_files(spark, f"{path}/files")
+    index = token_files.document_index(found.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), f"{path}/index")
+    return index.select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def fill_middle_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of a fill-in-the-middle example of every document and of the text
+    rebuilt from it."""
+    stored = fill_middle.store_frames(_documents(spark, sf_dir), new_run_dir(spark, "frames"))
+    return fill_middle.middle_digests(fill_middle.plan_middles(stored, seed=7, percent=100, spm_percent=50))
+
+
+def manifest_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The manifest of all documents, checked against a copy in which about half
+    of the documents lost their line feeds."""
+    lost = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    damaged = F.when(lost, F.regexp_replace("text", "\n", "")).otherwise(F.col("text"))
+    before = [F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars")]
+    leaves = _documents(spark, sf_dir).select(
+        "doc_id", "source", merkle.leaf_digest([*before, F.col("text")]).alias("leaf"),
+        merkle.leaf_digest([*before, damaged]).alias("found"))
+    rows = merkle.manifest(leaves)
+    return (rows.withColumn("whole", merkle.fold("row.leaf", "witness"))
+            .withColumn("folded_root", merkle.fold("row.found", "witness")["root"])
+            .select("row.doc_id", "row.leaf", "subroot", "root", F.col("whole.siblings").alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
