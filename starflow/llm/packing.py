@@ -94,7 +94,7 @@ class WordTokens(dict):
 _loaded: dict[str, WordTokens] = {}
 
 
-def _splits_at_spaces(tokenizer_json: str) -> bool:
+def splits_at_spaces(tokenizer_json: str) -> bool:
     """Whether the parts of a text between spaces can be encoded one by one."""
     from tokenizers import Tokenizer
 
@@ -107,7 +107,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int
     """(doc_id, start, length, doc_tokens, ids): ids as little-endian uint32."""
     with open(tokenizer_path, encoding="utf-8") as f:
         spec = f.read()
-    if not _splits_at_spaces(spec):
+    if not splits_at_spaces(spec):
         raise ValueError("this tokenizer may join tokens across white space")
     key = hashlib.sha256(spec.encode()).hexdigest()
     spec = docs.sparkSession.sparkContext.broadcast(spec)

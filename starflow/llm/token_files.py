@@ -27,18 +27,19 @@ text are read.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starflow.llm.packing import token_pieces
+from starflow.llm.packing import WordTokens, splits_at_spaces
 
 #: Bits per id, by selector.
 WIDTHS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
 BLOCK = 4096
-#: Ids in a frame, unless the last document of a batch ends later.
+#: Ids in a full frame.
 FRAME_IDS = 1 << 20
 MAGIC = int.from_bytes(b"s8btoken", "little")
 NO_DOC_ID = 1 << 63
@@ -137,16 +138,28 @@ def read_frames(data: bytes) -> Iterator[tuple[list[tuple[int | None, int, int]]
         at = int(cuts[-1]) + 1
 
 
-def _to_frames(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    documents, parts, size = [], [], 0
+@lru_cache(1)
+def _tokenizer(spec: str) -> WordTokens:
+    """One tokenizer per worker process, over all its tasks."""
+    return WordTokens(spec)
+
+
+def _to_frames(batches: Iterable[pa.RecordBatch], tokens: WordTokens, end: bytes,
+               size: int) -> Iterator[pa.RecordBatch]:
+    """Encode (doc_id, text) in order; a frame is full at ``size`` ids."""
+    documents, parts, room = [], [], size
     for batch in batches:
-        for doc, before, n, ids in zip(*(c.to_pylist() for c in batch.columns)):
-            documents.append((doc, before, n))
-            parts.append(ids)
-            size += n
-            if size >= FRAME_IDS:
-                yield _frame_batch(documents, parts)
-                documents, parts, size = [], [], 0
+        for doc, text in zip(batch[0].to_pylist(), batch[1]):
+            ids, at = tokens.text(text.as_py() or "") + end, 0
+            while at < len(ids):
+                part = ids[at:at + 4 * room]
+                documents.append((doc, at // 4, len(part) // 4))
+                parts.append(part)
+                at += len(part)
+                room -= len(part) // 4
+                if not room:
+                    yield _frame_batch(documents, parts)
+                    documents, parts, room = [], [], size
     if documents:
         yield _frame_batch(documents, parts)
 
@@ -168,8 +181,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     ordered = (docs.select(F.col("doc_id").cast("long"), "text")
                .repartitionByRange(int(files), *order).sortWithinPartitions(*order))
-    (token_pieces(ordered, tokenizer_path, end_id, window=FRAME_IDS)
-     .select("doc_id", "start", "length", "ids").mapInArrow(_to_frames, "frame binary")
+    with open(tokenizer_path, encoding="utf-8") as f:
+        tokenizer = f.read()
+    if not splits_at_spaces(tokenizer):
+        raise ValueError("this tokenizer may join tokens across white space")
+    spec, end, size = docs.sparkSession.sparkContext.broadcast(tokenizer), np.uint32(end_id).tobytes(), FRAME_IDS
+    (ordered.mapInArrow(lambda b: _to_frames(b, _tokenizer(spec.value), end, size), "frame binary")
      # A cast from binary keeps every byte.
      .select(F.col("frame").cast("string")).write.option("lineSep", "\n").text(path))
 
