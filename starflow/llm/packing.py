@@ -64,7 +64,7 @@ class WordTokens(dict):
         if part.isalpha():
             ids = self._word(part)
         elif part[-1] in ".,;:!?" and part[:-1].isalpha():
-            ids = self[part[:-1]] + self._encode(part[-1])
+            ids = self[part[:-1]] + self[part[-1]]
         else:
             ids = self._encode(part)
         self[part] = ids
@@ -75,6 +75,8 @@ class WordTokens(dict):
 
     def _word(self, word: str) -> bytes:
         low = word.lower()
+        if word.isascii() and self.lowers:
+            return array("I", [t.id for t in self.model.tokenize(low)]).tobytes()
         if not self.lowers or "Σ" in word or not low.isalpha() or not unicodedata.is_normalized("NFC", low):
             return self._encode(word)
         if not low.isascii():

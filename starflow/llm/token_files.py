@@ -38,6 +38,8 @@ from starflow.llm.packing import WordTokens, splits_at_spaces
 
 #: Bits per id, by selector.
 WIDTHS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
+#: The value of a slot that holds only ones.
+LIMITS = np.array([(1 << w) - 1 for w in WIDTHS], np.uint64)
 BLOCK = 4096
 #: Ids in a full frame.
 FRAME_IDS = 1 << 20
@@ -46,46 +48,44 @@ NO_DOC_ID = 1 << 63
 DOCUMENT_SCHEMA = "part int, first long, doc_id long, n_tokens long, ids binary"
 
 
-def _ends(places: np.ndarray, n: int) -> np.ndarray:
-    """End of the block that each place lies in."""
-    return np.minimum((places // BLOCK + 1) * BLOCK, n)
-
-
 def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(words, escaped ids, first word of each block) of an array of uint32."""
     n = len(ids)
     padded = np.concatenate((ids, np.zeros(60, ids.dtype)))
     cheapest = np.full(n, 2**31 - 1, np.int32)
     for s, width in enumerate(WIDTHS):
-        count = 60 // width
-        large = np.concatenate(([0], np.cumsum(padded >= (1 << width) - 1, dtype=np.int32)))
+        count, large = 60 // width, padded >= LIMITS[s]
+        escapes = np.count_nonzero(large)
+        if width < 20 and 8 * escapes > 7 * len(large):
+            continue  # too narrow for these ids
+        large = np.concatenate(([0], np.cumsum(large, dtype=np.int32)))
         # Bytes per id, as a multiple of 1/210, above the selector's own 4 bits.
-        cost = (large[count:count + n] - large[:n] + 2) * np.int32(16 * (840 // count)) + np.int32(s)
+        cost = large[count:count + n] - large[:n] + 2
+        cost *= 16 * (840 // count)
+        cost += s
         np.minimum(cheapest, cost, out=cheapest)
-    best = cheapest & 15
+        if not escapes:
+            break  # wider slots only cost more
+    selector = (cheapest & 15).astype(np.int8)
     # All blocks walk from word to word at the same time.
-    step = (60 // np.array(WIDTHS))[best]
+    step = (60 // np.array(WIDTHS))[selector]
     walk, found = np.arange(0, n, BLOCK), [np.zeros(0, np.int64)]
-    end = _ends(walk, n)
+    end = np.minimum(walk + BLOCK, n)
     while len(walk):
         found.append(walk)
         walk = walk + step[walk]
         walk, end = walk[walk < end], end[walk < end]
     first = np.sort(np.concatenate(found))
-    end = _ends(first, n)
-    selector = best[first]
-    words, escaped = selector.astype(np.uint64), np.zeros(n, bool)
-    for s, width in enumerate(WIDTHS):
+    selector = selector[first]
+    limit = np.repeat(LIMITS[selector], np.diff(first, append=n))
+    value = np.concatenate((np.minimum(ids, limit), np.zeros(60, np.uint64)))
+    words = selector.astype(np.uint64)
+    # The last word of a block may also hold ids of the next one; readers stop before them.
+    for s in np.unique(selector):
         rows = np.flatnonzero(selector == s)
-        slots = first[rows, None] + np.arange(60 // width)
-        inside = slots < end[rows, None]
-        slots[~inside] = 0
-        value = np.where(inside, ids[slots], 0).astype(np.uint64)
-        ones = np.uint64((1 << width) - 1)
-        escaped[slots[inside & (value >= ones)]] = True
-        shifts = np.arange(60 // width, dtype=np.uint64) * np.uint64(width) + np.uint64(4)
-        words[rows] |= np.bitwise_or.reduce(np.minimum(value, ones) << shifts, axis=1)
-    return words, ids[escaped], np.searchsorted(first, np.arange(0, n, BLOCK))
+        for i in range(60 // WIDTHS[s]):
+            words[rows] |= value[first[rows] + i] << np.uint64(4 + i * WIDTHS[s])
+    return words, ids[ids >= limit], np.searchsorted(first, np.arange(0, n, BLOCK))
 
 
 def unpack_ids(words: np.ndarray, escapes: np.ndarray, blocks: np.ndarray, n: int) -> np.ndarray:
