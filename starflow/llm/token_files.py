@@ -40,9 +40,11 @@ from starflow.llm.packing import WordTokens, splits_at_spaces
 WIDTHS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
 #: The value of a slot that holds only ones.
 LIMITS = np.array([(1 << w) - 1 for w in WIDTHS], np.uint64)
-BLOCK = 4096
+#: Ids per word.
+COUNTS = 60 // np.array(WIDTHS)
+BLOCK = 1024
 #: Ids in a full frame.
-FRAME_IDS = 1 << 20
+FRAME_IDS = 1 << 19
 MAGIC = int.from_bytes(b"s8btoken", "little")
 NO_DOC_ID = 1 << 63
 DOCUMENT_SCHEMA = "part int, first long, doc_id long, n_tokens long, ids binary"
@@ -50,40 +52,41 @@ DOCUMENT_SCHEMA = "part int, first long, doc_id long, n_tokens long, ids binary"
 
 def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(words, escaped ids, first word of each block) of an array of uint32."""
-    n = len(ids)
-    padded = np.concatenate((ids, np.zeros(60, ids.dtype)))
-    cheapest = np.full(n, 2**31 - 1, np.int32)
-    for s, width in enumerate(WIDTHS):
-        count, large = 60 // width, padded >= LIMITS[s]
-        escapes = np.count_nonzero(large)
-        if width < 20 and 8 * escapes > 7 * len(large):
-            continue  # too narrow for these ids
-        large = np.concatenate(([0], np.cumsum(large, dtype=np.int32)))
-        # Bytes per id, as a multiple of 1/210, above the selector's own 4 bits.
-        cost = large[count:count + n] - large[:n] + 2
-        cost *= 16 * (840 // count)
-        cost += s
-        np.minimum(cheapest, cost, out=cheapest)
-        if not escapes:
-            break  # wider slots only cost more
-    selector = (cheapest & 15).astype(np.int8)
-    # All blocks walk from word to word at the same time.
-    step = (60 // np.array(WIDTHS))[selector]
-    walk, found = np.arange(0, n, BLOCK), [np.zeros(0, np.int64)]
+    n, used, escapes = len(ids), [], []
+    for s in range(len(WIDTHS)):
+        large = ids >= int(LIMITS[s])
+        share = np.count_nonzero(large) / max(n, 1)
+        if share <= 0.9 or s == len(WIDTHS) - 1:
+            used.append(s)
+            escapes.append(np.zeros(n + 61, np.int32))
+            np.cumsum(large, out=escapes[-1][1:n + 1])
+            escapes[-1][n + 1:] = escapes[-1][n]
+            if not share:
+                break  # wider slots only cost more
+    # All blocks walk from word to word at the same time, each word being the one
+    # with the fewest bytes per id: 8 for the word and 4 for each escape.
+    used, before = np.array(used)[:, None], np.concatenate(escapes)
+    row, count = np.arange(len(used))[:, None] * (n + 61), COUNTS[used]
+    weight = 16 * (840 // count)  # leaves room for the selector below the cost
+    walk, found, chosen = np.arange(0, n, BLOCK), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     end = np.minimum(walk + BLOCK, n)
     while len(walk):
+        at = row + walk
+        best = ((before[at + count] - before[at] + 2) * weight + used).min(0) & 15
         found.append(walk)
-        walk = walk + step[walk]
+        chosen.append(best)
+        walk = walk + COUNTS[best]
         walk, end = walk[walk < end], end[walk < end]
-    first = np.sort(np.concatenate(found))
-    selector = selector[first]
+    first = np.concatenate(found)
+    order = np.argsort(first)
+    first, selector = first[order], np.concatenate(chosen)[order]
     limit = np.repeat(LIMITS[selector], np.diff(first, append=n))
     value = np.concatenate((np.minimum(ids, limit), np.zeros(60, np.uint64)))
     words = selector.astype(np.uint64)
     # The last word of a block may also hold ids of the next one; readers stop before them.
     for s in np.unique(selector):
         rows = np.flatnonzero(selector == s)
-        for i in range(60 // WIDTHS[s]):
+        for i in range(COUNTS[s]):
             words[rows] |= value[first[rows] + i] << np.uint64(4 + i * WIDTHS[s])
     return words, ids[ids >= limit], np.searchsorted(first, np.arange(0, n, BLOCK))
 
@@ -91,7 +94,7 @@ def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def unpack_ids(words: np.ndarray, escapes: np.ndarray, blocks: np.ndarray, n: int) -> np.ndarray:
     """The ``n`` ids that ``pack_ids`` packed."""
     selector = (words & np.uint64(15)).astype(np.int64)
-    count = (60 // np.array(WIDTHS))[selector]
+    count = COUNTS[selector]
     before = np.cumsum(count) - count
     block = np.searchsorted(blocks, np.arange(len(words)), "right") - 1
     first = before - before[blocks[block]] + block * BLOCK
@@ -100,10 +103,10 @@ def unpack_ids(words: np.ndarray, escapes: np.ndarray, blocks: np.ndarray, n: in
     for s in np.unique(selector):
         width = WIDTHS[s]
         rows = np.flatnonzero(selector == s)
-        slots = first[rows, None] + np.arange(60 // width)
+        slots = first[rows, None] + np.arange(COUNTS[s])
         inside = slots < end[rows, None]
         ones = np.uint64((1 << width) - 1)
-        shifts = np.arange(60 // width, dtype=np.uint64) * np.uint64(width) + np.uint64(4)
+        shifts = np.arange(COUNTS[s], dtype=np.uint64) * np.uint64(width) + np.uint64(4)
         value = ((words[rows, None] >> shifts) & ones)[inside]
         ids[slots[inside]] = value
         escaped[slots[inside]] = value == ones
@@ -192,6 +195,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
 
 
 def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _tokenizer.cache_clear()  # this worker may have written files before
     for batch in batches:
         for part, content in zip(batch[0].to_pylist(), batch[1]):
             first, open_doc = 0, None
