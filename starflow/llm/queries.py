@@ -87,8 +87,8 @@ def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = new_run_dir(spark, "token_files")
     token_files.write_token_files(_documents(spark, sf_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
                                   packing.END_ID, f"{path}/files")
-    found = token_files.read_token_files(spark, f"{path}/files")
-    index = token_files.document_index(found.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), f"{path}/index")
+    found = token_files.read_token_files(spark, f"{path}/files", with_ids=False)
+    index = token_files.document_index(found, f"{path}/index")
     return index.select("doc_id", "start", "n_tokens", "ids_crc32")
 
 

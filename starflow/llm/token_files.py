@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,7 @@ BLOCK = 1024
 FRAME_IDS = 1 << 19
 MAGIC = int.from_bytes(b"s8btoken", "little")
 NO_DOC_ID = 1 << 63
-DOCUMENT_SCHEMA = "part int, first long, doc_id long, n_tokens long, ids binary"
+DOCUMENT_SCHEMA = "part int, first long, doc_id long, n_tokens long, ids_crc32 long"
 
 
 def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -194,7 +195,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
      .select(F.col("frame").cast("string")).write.option("lineSep", "\n").text(path))
 
 
-def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _documents(batches: Iterable[pa.RecordBatch], with_ids: bool) -> Iterator[pa.RecordBatch]:
     _tokenizer.cache_clear()  # this worker may have written files before
     for batch in batches:
         for part, content in zip(batch[0].to_pylist(), batch[1]):
@@ -211,25 +212,28 @@ def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         rows.append(open_doc)
                     open_doc = (first + at - n, doc, [here])
                 first += len(ids)
-                yield _document_batch(part, rows)
+                yield _document_batch(part, rows, with_ids)
             if open_doc:
-                yield _document_batch(part, [open_doc])
+                yield _document_batch(part, [open_doc], with_ids)
 
 
-def _document_batch(part: int, rows: list[tuple[int, int | None, list[bytes]]]) -> pa.RecordBatch:
+def _document_batch(part: int, rows: list[tuple[int, int | None, list[bytes]]], with_ids: bool) -> pa.RecordBatch:
     ids = [b"".join(parts) for _, _, parts in rows]
+    numbers = ([part] * len(rows), [r[0] for r in rows], [r[1] for r in rows], [len(x) // 4 for x in ids],
+               [crc32(x) for x in ids])
+    columns = [pa.array(c, pa.int64()) for c in numbers] + [pa.array(ids, pa.binary())] * with_ids
+    columns[0] = columns[0].cast(pa.int32())
     return pa.RecordBatch.from_arrays(
-        [pa.array([part] * len(rows), pa.int32()), pa.array([r[0] for r in rows], pa.int64()),
-         pa.array([r[1] for r in rows], pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()),
-         pa.array(ids, pa.binary())], names=["part", "first", "doc_id", "n_tokens", "ids"])
+        columns, names=["part", "first", "doc_id", "n_tokens", "ids_crc32", "ids"][:len(columns)])
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """(part, first, doc_id, n_tokens, ids): every document, its file's part
-    number and its place in the file; ids as little-endian uint32."""
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """(part, first, doc_id, n_tokens, ids_crc32, ids): every document, its file's
+    part number and its place in the file; ids as little-endian uint32. Without
+    ids, the documents are read and summed up, but do not leave the Python worker."""
     files = (spark.read.format("binaryFile").load(path).where("length > 0")
              .select(F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("int").alias("part"), "content"))
-    return files.mapInArrow(_documents, DOCUMENT_SCHEMA)
+    return files.mapInArrow(lambda b: _documents(b, with_ids), DOCUMENT_SCHEMA + ", ids binary" * with_ids)
 
 
 def document_index(documents: DataFrame, path: str) -> DataFrame:

@@ -41,7 +41,7 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "FRAME_IDS", 10_000)
     path = str(tmp_path)
     token_files.write_token_files(docs, tokenizer, 2, f"{path}/files", text_bytes_per_file=20_000)
-    found = token_files.read_token_files(spark, f"{path}/files").withColumn("crc", F.crc32("ids")).drop("ids")
+    found = token_files.read_token_files(spark, f"{path}/files").withColumn("crc", F.crc32("ids"))
     got = token_files.document_index(found, f"{path}/index").orderBy("start").collect()
 
     full, at = Tokenizer.from_file(tokenizer), 0
@@ -49,7 +49,7 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, monkeypatch):
     texts = {r[0]: r[1] for r in rows}
     for r in got:
         ids = np.array(full.encode(texts[r.doc_id] or "", add_special_tokens=False).ids + [2], "<u4")
-        assert (r.start, r.n_tokens, r.crc) == (at, len(ids), zlib.crc32(ids.tobytes()))
+        assert (r.start, r.n_tokens, r.crc, r.ids_crc32) == (at, len(ids), *[zlib.crc32(ids.tobytes())] * 2)
         at += len(ids)
 
 
