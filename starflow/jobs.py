@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflow.plans import (activity, approx, audit, catalog_quality, keyed, lake, lookup,
-                            ml, pipelines, rankings, similarity, typed_csv, warehouse)
+from starflow.operators.relational import union_all
+from starflow.plans import (activity, approx, audit, catalog_quality, concurrency, erasure, keyed,
+                            lake, layout, lookup, ml, pipelines, profile, rankings, repairs,
+                            schema_drift, similarity, strict_load, typed_csv, warehouse)
 from starflow.plans.common import keyed_plays
 from starflow.session import new_run_dir
 from starflow.sources import sinks, staging
@@ -304,6 +306,16 @@ def co_listened_song_pairs(spark: SparkSession, root: str) -> DataFrame:
     return rankings.co_listened_song_pairs(facts)
 
 
+def unmatched_play_repairs(spark: SparkSession, root: str) -> DataFrame:
+    songs_in = t.song_records(spark, root)
+    return repairs.unmatched_play_repairs(t.log_events(spark, root), keyed.keyed_songs(songs_in),
+                                          keyed.keyed_artists(songs_in))
+
+
+def peak_concurrent_plays_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return concurrency.peak_concurrent_plays_hourly(t.log_events(spark, root))
+
+
 # --- audits ---------------------------------------------------------------------------------
 
 def file_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -315,6 +327,10 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return audit.constraint_violations(t.song_records(spark, root), t.log_events(spark, root))
 
 
+def log_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    return schema_drift.log_schema_drift(t.log_lines(spark, root), staging.read_path_map(t.json_paths(spark, root)))
+
+
 def song_match_report(spark: SparkSession, root: str) -> DataFrame:
     songs_in = t.song_records(spark, root)
     events = t.log_events(spark, root)
@@ -354,6 +370,38 @@ def session_lookup_build(spark: SparkSession, root: str) -> DataFrame:
     return pipelines.build_session_lookups(spark, out, t.listen_csv(spark, root))
 
 
+def strict_keyed_load(spark: SparkSession, root: str, fail: bool = False) -> DataFrame:
+    """Keyed star from the files before the first one with a bad record."""
+    target = new_run_dir(spark, "keyed_star")
+    return strict_load.load_keyed_star_strictly(spark, target, t.song_records(spark, root), t.log_events(spark, root),
+                                                f"{target}/load_report", fail)
+
+
+def erase_cancelled_users(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed star and log without the users who cancelled; rows erased per table."""
+    target, events = new_run_dir(spark, "keyed_star"), t.log_events(spark, root)
+    pipelines.load_keyed_star(spark, target, events, t.song_records(spark, root))
+    return erasure.erase_cancelled_users(spark, target, events, f"{target}/log_events")
+
+
+def warehouse_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Types, NULLs and distinct values of all columns of a fresh warehouse."""
+    location = new_run_dir(spark, "warehouse")
+    database = "warehouse_" + location.rsplit("-", 1)[-1]
+    paths = staging.read_path_map(t.json_paths(spark, root))
+    pipelines.build_warehouse_star(spark, database, t.log_lines(spark, root), paths,
+                                   t.song_records(spark, root), location)
+    return profile.column_profile(spark, [f"{database}.{name}" for name in warehouse.TABLES])
+
+
+def session_lookup_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """How the three stored lookup tables keep the rows of a partition key together."""
+    out = new_run_dir(spark, "session_lookups")
+    pipelines.build_session_lookups(spark, out, t.listen_csv(spark, root))
+    return union_all(*[layout.clustering_report(spark, f"{out}/{name}", name, keys[0], keys[1][0])
+                       for name, (_, keys) in pipelines.LOOKUP_TABLES.items()])
+
+
 # The embedded Derby driver ships with Spark; an in-memory database is
 # visible only inside this Spark application (no server is started).
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"

@@ -24,8 +24,8 @@ from starflow.operators.ids import dense_ids
 from starflow.operators.merge import upsert_columns
 from starflow.plans import keyed, lake, lookup, warehouse
 from starflow.plans.common import ARRIVAL, filter_plays, keyed_plays
-from starflow.plans.publish import (SNAPSHOT_SUFFIX, commit, current_version, read_commit,
-                                    read_versioned, version_dir)
+from starflow.plans.publish import (SNAPSHOT_SUFFIX, commit, current_version, last_fact_id,
+                                    read_commit, read_versioned, version_dir)
 from starflow.sources import catalog, sinks, staging
 
 KEYED_TABLES = ["songs", "artists", "users", "time", "songplays"]
@@ -126,8 +126,7 @@ def load_keyed_star(spark: SparkSession, target_root: str, events: DataFrame,
     users = upsert_columns(read_keyed_table(spark, target_root, "users", before=version, versions=earlier,
                                             schema=user_rows.drop(*order).schema),
                            user_rows, ["user_id"], ["level"], order)
-    # Fact ids are dense from 1, so the next id follows the published count.
-    start = prev_counts.get("songplays", 0) + 1
+    start = (last_fact_id(spark, target_root, prev_version) if prev_version else 0) + 1
     facts = dense_ids(plays, order[:-1], order[-1], "songplay_id", start=start)
     new["songplays"] = keyed.songplay_rows(facts, candidates)
 
@@ -140,10 +139,9 @@ def load_keyed_star(spark: SparkSession, target_root: str, events: DataFrame,
         sinks.write_parquet(whole, f"{vdir}/time{SNAPSHOT_SUFFIX}")
     if song_records is not None:
         written |= {f"{vdir}/{name}": spark.read.parquet(f"{vdir}/{name}").count() for name in ("songs", "artists")}
-    counts = [(name, written.get(f"{vdir}/{name}", 0) + (prev_counts.get(name, 0) if name in KEYED_APPEND_ONLY else 0))
-              for name in KEYED_TABLES]
-    commit(spark, target_root, version,
-           spark.createDataFrame(counts, "table_name string, row_count bigint"))
+    counts = {name: written.get(f"{vdir}/{name}", 0) + (prev_counts.get(name, 0) if name in KEYED_APPEND_ONLY else 0)
+              for name in KEYED_TABLES}
+    commit(spark, target_root, version, counts, start - 1 + written[f"{vdir}/songplays"])
     return read_commit(spark, target_root, version)
 
 
@@ -158,6 +156,8 @@ def build_warehouse_star(spark: SparkSession, database: str, log_lines: DataFram
     """
     catalog.use_namespace(spark, database, location)
     db = database
+    # Types are fixed before the first load, which then cannot change them.
+    catalog.create_tables(spark, {f"{db}.{name}": columns for name, columns in warehouse.TABLES.items()})
     staged = staging.stage_events(log_lines, paths)
     sinks.append_rows(staging.quarantine_lines(log_lines), f"{db}.log_line_quarantine")
     sinks.append_rows(staged, f"{db}.staging_events")
@@ -169,15 +169,13 @@ def build_warehouse_star(spark: SparkSession, database: str, log_lines: DataFram
     sinks.append_rows(warehouse.warehouse_users(stage_e), f"{db}.users")
     sinks.append_rows(warehouse.warehouse_time(stage_e), f"{db}.time")
     facts = warehouse.warehouse_songplays(stage_e, stage_s)
-    if spark.catalog.tableExists(f"{db}.songplays"):
-        top = spark.table(f"{db}.songplays").agg(F.max("songplay_id")).first()[0]
-        if top is not None:
-            facts = facts.withColumn("songplay_id", F.col("songplay_id") + F.lit(top + 1))
+    top = spark.table(f"{db}.songplays").agg(F.max("songplay_id")).first()[0]
+    if top is not None:
+        facts = facts.withColumn("songplay_id", F.col("songplay_id") + F.lit(top + 1))
     # The largest stored id is fetched as a number first, so the append
     # never reads the table it writes.
     sinks.append_rows(facts, f"{db}.songplays")
-    names = ["staging_events", "staging_songs", "songs", "artists", "users", "time", "songplays"]
-    counts = [(n, spark.table(f"{db}.{n}").count()) for n in names]
+    counts = [(n, spark.table(f"{db}.{n}").count()) for n in warehouse.TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -225,6 +223,6 @@ def export_songplays_jdbc(songplays: DataFrame, url: str, table: str,
                           properties: dict | None = None) -> DataFrame:
     """Replace a relational table with the facts and read it back."""
     sinks.write_jdbc(songplays, url, table, mode="overwrite", properties=properties)
-    back = sinks.read_jdbc(songplays.sparkSession, url, table, properties)
+    back = sinks.read_jdbc(songplays.sparkSession, url, table, properties, split_column='"songplay_id"')
     return back.select(*[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c)
                          for c in keyed.SONGPLAY_COLUMNS])

@@ -109,6 +109,15 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
     df.write.jdbc(url, table, mode=mode, properties=props)
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str,
-              properties: dict | None = None) -> DataFrame:
-    return spark.read.jdbc(url, table, properties=dict(properties or {}))
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+              split_column: str | None = None, tasks: int = 8) -> DataFrame:
+    """Read a relational table; with an integer ``split_column``, in several
+    tasks that each take a range of its values."""
+    props = dict(properties or {})
+    if split_column:
+        low, high = spark.read.jdbc(url, f"(SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi "
+                                         f"FROM {table}) bounds", properties=props).first()
+        if low is not None:
+            return spark.read.jdbc(url, table, column=split_column, lowerBound=low, upperBound=high + 1,
+                                   numPartitions=tasks, properties=props)
+    return spark.read.jdbc(url, table, properties=props)
