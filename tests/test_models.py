@@ -3,6 +3,7 @@
 import itertools
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starflow import jobs
@@ -58,6 +59,14 @@ def test_churn_model_quality(spark, scale):
     assert ml.held_out_auc(pred) >= 0.6
 
 
+def test_churn_model_runs_after_an_observed_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    rows = jobs.churn_prediction(spark, data_dir("sf0.001")).collect()
+    assert rows and all(0 <= r.churn_probability <= 1 for r in rows)
+
+
 def test_churn_features_ignore_rows_after_cancelling(spark):
     # Made-up log: user 7 plays twice, cancels, then plays three more times.
     rows = [("NextSong", 1000, "7", "paid", 1), ("NextSong", 2000, "7", "paid", 2),
