@@ -81,6 +81,15 @@ def _tally(keys: list[np.ndarray], weights: list[np.ndarray]) -> tuple[np.ndarra
     return k[first], np.add.reduceat(n, first) if len(first) else n
 
 
+def _tally_contexts(keys: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for contexts, of which each counts 0 or 1. They leave room for
+    that bit in their key, and plain values sort much faster than places."""
+    both = np.sort((keys << np.uint64(1)) | train.astype(np.uint64))
+    k = both >> np.uint64(1)
+    first = np.flatnonzero(np.concatenate((np.ones(min(len(k), 1), bool), k[1:] != k[:-1])))
+    return k[first], np.add.reduceat((both & np.uint64(1)).astype(np.int64), first)
+
+
 def _asked(docs: DataFrame, words: bool) -> DataFrame:
     """Distinct keys of each block with their training counts."""
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,10 +102,9 @@ def _asked(docs: DataFrame, words: bool) -> DataFrame:
                 train = (~held[first:first + len(ends)]).astype(np.int64)
                 if words:
                     k = np.concatenate((hashes, np.full(len(ends), END)))
-                    n = np.concatenate((np.repeat(train, np.diff(count, prepend=0)), train))
+                    k, n = _tally([k], [np.concatenate((np.repeat(train, np.diff(count, prepend=0)), train))])
                 else:
-                    k, n = context_keys(data, ends), np.repeat(train, np.diff(ends, prepend=0))
-                k, n = _tally([k], [n])
+                    k, n = _tally_contexts(context_keys(data, ends), np.repeat(train, np.diff(ends, prepend=0)))
                 keys.append(k)
                 counts.append(n)
                 size += len(k)
