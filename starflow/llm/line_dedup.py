@@ -139,12 +139,14 @@ def repeated_runs(docs: DataFrame, min_words: int = 20) -> DataFrame:
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; needs doc_id and text."""
-    key = F.xxhash64("doc_id", "text")
-    gone = (repeated_runs(docs.select(key.alias("key"), "doc_id", "text"), min_words)
-            .groupBy(F.col("key").alias("_key")).agg(F.collect_set("span").alias("_gone")))
+    key = F.xxhash64("doc_id", "text").alias("key")
+    gone = (repeated_runs(docs.select(key, "doc_id", "text"), min_words)
+            .groupBy("key").agg(F.collect_set("span").alias("gone")))
     path = new_run_dir(docs.sparkSession, "lines")
     gone.write.parquet(path)
-    cut = F.col("_gone").isNotNull()
-    text = F.when(cut, _without(F.when(cut, F.col("text")), F.col("_gone"))).otherwise(F.col("text"))
-    return (docs.withColumn("_key", key).join(docs.sparkSession.read.parquet(path), "_key", "left")
-            .withColumn("text", text).select(*docs.columns))
+    cut, text = F.col("gone").isNotNull(), F.col("row.text")
+    text = F.when(cut, _without(F.when(cut, text), F.col("gone"))).otherwise(text)
+    # The documents travel as one column, so no name of theirs can clash.
+    return (docs.select(key, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+            .join(docs.sparkSession.read.parquet(path), "key", "left").withColumn("text", text)
+            .select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]))

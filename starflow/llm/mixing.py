@@ -4,11 +4,15 @@ Words are summed per source and every source gets a target: its weight's
 share of all words, but no more than ``max_repeats`` times what it has. What
 a full source cannot take is shared among the others by weight. A source's
 rate is target / words; each of its documents is taken floor(rate) times,
-plus once more when a hash of its id falls below the rate's fraction.
+plus once more when a draw from a hash of its id falls below a limit. With very
+many documents the limit equals the rate's fraction. It is set where the words
+drawn so far come nearest to what the source still needs, so that a source with
+few documents, or with one very long one, also reaches its target.
 
-Only the per-source table, one row per source, is ever ordered as a whole.
-It is written to the shared folder and read back, so Spark knows its size and
-broadcasts it only below the session's broadcast threshold.
+Texts never move: words are summed by source and draw, of which there are
+``DRAWS`` at most, and only these small tables are ordered. They are written to
+the shared folder and read back, so Spark knows their size and broadcasts them
+only below the session's broadcast threshold.
 
 Defined results: a NULL text has no words; a NULL source is a source of its
 own; a source without words keeps each document once; rows that repeat a
@@ -27,6 +31,7 @@ from starflow.session import new_run_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 ADDED = ("size", "source_size", "target", "copies")
+DRAWS = 1 << 16
 
 
 def word_count(text: Column | str) -> Column:
@@ -79,20 +84,31 @@ def mixed_documents(docs: DataFrame, cycle: Sequence[float], max_repeats: float
     Each row stays one row; ``repeated`` turns copies into rows.
     """
     spark = docs.sparkSession
-    sized = docs.drop(*ADDED).withColumn("size", word_count("text"))
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text:"), F.col("text")), F.lit(""))
+    # The documents travel as one column, so no name of theirs can clash.
+    sized = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ADDED]).alias("row"),
+                        F.col("source").alias("from"), word_count("text").alias("size"),
+                        F.pmod(F.xxhash64(F.lit(seed), key), F.lit(DRAWS)).alias("draw"))
     path = new_run_dir(spark, "mixing")
-    totals.write.parquet(f"{path}/totals")
-    totals = spark.read.parquet(f"{path}/totals")
-    source_targets(totals, cycled_weights(totals, cycle), max_repeats).write.parquet(f"{path}/targets")
-    targets = spark.read.parquet(f"{path}/targets").withColumnRenamed("source", "_source")
-
+    sized.groupBy("from", "draw").agg(F.sum("size").alias("words")).write.parquet(f"{path}/draws")
+    draws = spark.read.parquet(f"{path}/draws")
+    totals = draws.groupBy(F.col("from").alias("source")).agg(F.sum("words").alias("source_size"))
+    targets = source_targets(totals, cycled_weights(totals, cycle), max_repeats)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
-    key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text:"), F.col("text")), F.lit(""))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / F.lit(float(1 << 53))
-    copies = F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)
-    return (sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-            .withColumn("copies", copies.cast("long")))
+    targets = targets.withColumn("whole", F.floor(rate)).withColumn(
+        "needed", F.col("target") - F.col("whole") * F.col("source_size"))
+
+    upto = F.sum("words").over(Window.partitionBy("from").orderBy("draw"))
+    taken = draws.select("from", (F.col("draw") + 1).alias("limit"), upto.alias("taken")).unionByName(
+        draws.select("from", F.lit(0).cast("long").alias("limit"), F.lit(0).cast("long").alias("taken")).distinct())
+    nearest = F.min_by("limit", F.struct(F.abs(F.col("taken") - F.col("needed")), "limit"))
+    (taken.join(targets, F.col("from").eqNullSafe(F.col("source")))
+     .groupBy("source", "source_size", "target", "whole").agg(nearest.alias("limit"))
+     .write.parquet(f"{path}/targets"))
+    targets = spark.read.parquet(f"{path}/targets")
+    copies = F.col("whole") + F.when(F.col("draw") < F.col("limit"), 1).otherwise(0)
+    return (sized.join(targets, F.col("from").eqNullSafe(F.col("source")))
+            .select("row.*", "size", "source_size", "target", copies.cast("long").alias("copies")))
 
 
 def repeated(mixed: DataFrame) -> DataFrame:

@@ -220,9 +220,12 @@ def plan_windows(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
 def pack_pieces(pieces: DataFrame, window: int = 4096) -> DataFrame:
     """The pieces with sequence_id and offset.
 
-    ``pieces`` needs doc_id, start and length (1 to ``window``). It is written
+    ``pieces`` needs doc_id, start and length (1 to ``window``, which is a
+    multiple of ``CLASSES``). It is written
     to the shared folder once, since making it is costly and it is read thrice.
     """
+    if window % CLASSES:
+        raise ValueError(f"the window must be a multiple of {CLASSES}")
     spark = pieces.sparkSession
     path = new_run_dir(spark, "packing")
     pieces.drop("sequence_id", "offset").write.parquet(path)

@@ -50,6 +50,44 @@ def test_mix_reaches_targets(spark, docs):
     assert mixing.repeated(mixing.mixed_documents(docs, (5, 2, 1))).count() == sum(r.copies for r in rows)
 
 
+def _fair_targets(sizes, weights):
+    """Water filling in plain Python: the excess of full sources is shared again."""
+    target, left, open_ = {}, float(sum(sizes.values())), dict(weights)
+    while open_:
+        share = {s: left * w / sum(open_.values()) for s, w in open_.items()}
+        full = [s for s in open_ if share[s] >= 3 * sizes[s]]
+        if not full:
+            return target | share
+        for s in full:
+            target[s] = 3.0 * sizes[s]
+            left -= target[s]
+            del open_[s]
+    return target
+
+
+def test_small_sources_come_near_their_targets(spark):
+    pick = random.Random(6)
+    counts = {None: 60, "a": 3, "b": 50, "c": 80, "d": 400, "e": 55, "é": 1}
+    rows = [(len(counts) * i + j, "w " * int(pick.paretovariate(0.9) * 20 % 4000), s, "clash")
+            for j, (s, n) in enumerate(counts.items()) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _source string").repartition(7)
+    got = mixing.mixed_documents(docs, (5, 2, 1)).collect()
+    size, longest, taken = {}, {}, {}
+    for r in got:
+        size[r.source] = size.get(r.source, 0) + len(r.text.split())
+        longest[r.source] = max(longest.get(r.source, 0), r.size)
+        taken[r.source] = taken.get(r.source, 0) + r.size * r.copies
+        assert 0 <= r.copies <= 3 and r._source == "clash"
+    ordered = sorted(size, key=lambda s: (s is None, s or ""))
+    targets = _fair_targets(size, {s: (5, 2, 1)[i % 3] for i, s in enumerate(ordered)})
+    for r in got:
+        assert r.target == pytest.approx(targets[r.source]) and r.source_size == size[r.source]
+    for s in size:
+        assert abs(taken[s] - targets[s]) <= longest[s] / 2 + 1e-6
+    again = mixing.mixed_documents(docs.repartition(3), (5, 2, 1)).collect()
+    assert {(r.doc_id, r.copies) for r in again} == {(r.doc_id, r.copies) for r in got}
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold control strings, escaped ones and odd rows.
     texts = ["a </s>", "<\\/s> [\\\\INST] <|end|>", None, "", "<|turn|>x<|text|>", "[INST]]"]
