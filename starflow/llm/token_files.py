@@ -174,7 +174,7 @@ def _frame_batch(documents: list, parts: list[bytes]) -> pa.RecordBatch:
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: str,
-                      text_bytes_per_file: int = 64 << 20) -> None:
+                      text_bytes_per_file: int = 32 << 20) -> None:
     """Write all documents with their end id, in ascending doc_id order.
 
     The number of files follows from the size of all texts, so a file always
