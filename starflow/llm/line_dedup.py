@@ -52,7 +52,7 @@ def line_runs(data: bytes, sizes: np.ndarray, min_words: int) -> tuple[np.ndarra
 
     word = (b != 32) & ((b < 9) | (b > 13))
     word[1:] &= ~word[:-1]
-    words = np.concatenate(([0], np.cumsum(word)))[np.append(first, len(b))]
+    words = np.searchsorted(np.flatnonzero(word), np.append(first, len(b)))
     onwards = np.searchsorted(words, words[:-1] + min_words) - 1
     back = np.searchsorted(words, words[1:] - min_words, "right") - 1
     a = np.flatnonzero(onwards < len(text))
