@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starflow.operators.relational import union_all
 from starflow.plans import (activity, approx, audit, catalog_quality, concurrency, erasure, keyed,
                             lake, layout, lookup, ml, pipelines, profile, rankings, repairs,
-                            schema_drift, similarity, strict_load, typed_csv, warehouse)
+                            schema_drift, shared_accounts, similarity, strict_load, summaries, typed_csv, warehouse)
 from starflow.plans.common import keyed_plays
 from starflow.session import new_run_dir
 from starflow.sources import sinks, staging
@@ -316,6 +316,22 @@ def peak_concurrent_plays_hourly(spark: SparkSession, root: str) -> DataFrame:
     return concurrency.peak_concurrent_plays_hourly(t.log_events(spark, root))
 
 
+def shared_account_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    return shared_accounts.shared_account_overlaps(t.log_events(spark, root))
+
+
+def artist_payout_shares(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.artist_payout_shares(keyed_songplays(spark, root))
+
+
+def listening_cube(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.listening_cube(keyed_songplays(spark, root), keyed_users(spark, root), keyed_songs(spark, root))
+
+
+def restated_daily_plays(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.restated_daily_plays(t.log_events(spark, root))
+
+
 # --- audits ---------------------------------------------------------------------------------
 
 def file_manifest(spark: SparkSession, root: str) -> DataFrame:
