@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.operators.relational import union_all
-from starflow.plans import (activity, approx, audit, catalog_quality, concurrency, erasure, keyed,
-                            lake, layout, lookup, ml, pipelines, profile, rankings, repairs,
+from starflow.plans import (activity, approx, audit, catalog_quality, concurrency, erasure, history, keyed,
+                            lake, layout, lookup, master_catalog, ml, pipelines, profile, rankings, repairs,
                             schema_drift, shared_accounts, similarity, strict_load, summaries, typed_csv, warehouse)
 from starflow.plans.common import keyed_plays
 from starflow.session import new_run_dir
@@ -266,6 +266,18 @@ def recording_clusters(spark: SparkSession, root: str) -> DataFrame:
     return catalog_quality.recording_clusters(t.song_records(spark, root))
 
 
+def master_song_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The master catalog, stored beside the facts that point to it."""
+    path, songs = new_run_dir(spark, "master_catalog"), t.song_records(spark, root)
+    sinks.write_parquet(catalog_quality.recording_clusters(songs), f"{path}/clusters")
+    clusters = spark.read.parquet(f"{path}/clusters")
+    master = master_catalog.master_songs(songs, clusters)
+    sinks.write_parquet(master_catalog.repointed_songplays(keyed_songplays(spark, root), clusters, master),
+                        f"{path}/songplays")
+    sinks.write_parquet(master_catalog.with_plays(master, spark.read.parquet(f"{path}/songplays")), f"{path}/songs")
+    return spark.read.parquet(f"{path}/songs")
+
+
 def artist_alias_clusters(spark: SparkSession, root: str) -> DataFrame:
     return catalog_quality.artist_alias_clusters(t.song_records(spark, root))
 
@@ -320,6 +332,14 @@ def shared_account_overlaps(spark: SparkSession, root: str) -> DataFrame:
     return shared_accounts.shared_account_overlaps(t.log_events(spark, root))
 
 
+def unified_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Plays of all three log deliveries, written as one table and read back."""
+    path = new_run_dir(spark, "unified_plays")
+    sinks.write_parquet(history.unified_plays(t.log_events(spark, root), staged_events(spark, root),
+                                              typed_csv.csv_events_typed(t.listen_csv(spark, root))), path)
+    return spark.read.parquet(path)
+
+
 def artist_payout_shares(spark: SparkSession, root: str) -> DataFrame:
     return summaries.artist_payout_shares(keyed_songplays(spark, root))
 

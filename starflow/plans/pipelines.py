@@ -66,6 +66,20 @@ def keyed_rejects(song_records: DataFrame | None, events: DataFrame) -> DataFram
     return out
 
 
+def merge_catalog(spark: SparkSession, target_root: str, version: int, song_records: DataFrame) -> dict[str, int]:
+    """Write the songs and artists that ``song_records`` add, and the match
+    candidates of the whole catalog, into a version; returns the added counts."""
+    vdir, earlier, added, whole = version_dir(target_root, version), list(range(1, version)), {}, []
+    for name, build in (("songs", keyed.keyed_songs), ("artists", keyed.keyed_artists)):
+        known = read_keyed_table(spark, target_root, name, before=version, versions=earlier)
+        sinks.write_parquet(_new_only(build(song_records), known, KEYED_KEYS[name]), f"{vdir}/{name}")
+        delta = spark.read.parquet(f"{vdir}/{name}")
+        added[name] = delta.count()
+        whole.append(delta if known is None else known.unionByName(delta))
+    sinks.write_parquet(keyed.song_candidates(*whole), f"{vdir}/candidates")
+    return added
+
+
 def load_keyed_star(spark: SparkSession, target_root: str, events: DataFrame,
                     song_records: DataFrame | None = None,
                     order: Sequence[str] = tuple(ARRIVAL), version: int | None = None,
@@ -94,22 +108,7 @@ def load_keyed_star(spark: SparkSession, target_root: str, events: DataFrame,
     prev_counts = ({} if prev_version is None else
                    {r.table_name: r.row_count for r in read_commit(spark, target_root, prev_version).collect()})
     new: dict[str, DataFrame] = {}
-    if song_records is not None:
-        new["songs"] = _new_only(keyed.keyed_songs(song_records),
-                                 read_keyed_table(spark, target_root, "songs", before=version, versions=earlier),
-                                 ["song_id"])
-        new["artists"] = _new_only(keyed.keyed_artists(song_records),
-                                   read_keyed_table(spark, target_root, "artists", before=version, versions=earlier),
-                                   ["artist_id"])
-        for name in ("songs", "artists"):
-            sinks.write_parquet(new[name], f"{vdir}/{name}")
-        songs_all = read_keyed_table(spark, target_root, "songs", before=version, versions=earlier)
-        songs_all = (spark.read.parquet(f"{vdir}/songs") if songs_all is None
-                     else songs_all.unionByName(spark.read.parquet(f"{vdir}/songs")))
-        artists_all = read_keyed_table(spark, target_root, "artists", before=version, versions=earlier)
-        artists_all = (spark.read.parquet(f"{vdir}/artists") if artists_all is None
-                       else artists_all.unionByName(spark.read.parquet(f"{vdir}/artists")))
-        sinks.write_parquet(keyed.song_candidates(songs_all, artists_all), f"{vdir}/candidates")
+    added = {} if song_records is None else merge_catalog(spark, target_root, version, song_records)
     # The match candidates change only with the catalog; the newest copy is reused.
     candidates = read_versioned(spark, target_root, "candidates", before=version + 1,
                                 newest_with_table=True)
@@ -137,8 +136,7 @@ def load_keyed_star(spark: SparkSession, target_root: str, events: DataFrame,
         delta = spark.read.parquet(f"{vdir}/time")
         whole = delta if known_time is None else known_time.unionByName(delta)
         sinks.write_parquet(whole, f"{vdir}/time{SNAPSHOT_SUFFIX}")
-    if song_records is not None:
-        written |= {f"{vdir}/{name}": spark.read.parquet(f"{vdir}/{name}").count() for name in ("songs", "artists")}
+    written |= {f"{vdir}/{name}": n for name, n in added.items()}
     counts = {name: written.get(f"{vdir}/{name}", 0) + (prev_counts.get(name, 0) if name in KEYED_APPEND_ONLY else 0)
               for name in KEYED_TABLES}
     commit(spark, target_root, version, counts, start - 1 + written[f"{vdir}/songplays"])

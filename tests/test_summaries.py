@@ -1,9 +1,9 @@
-"""Payouts, the listening cube, restated days and shared accounts against SQL."""
+"""Payouts, the listening cube, restated days, shared accounts and the unified history against SQL."""
 
 import pytest
 
 from starflow import jobs
-from starflow.plans import keyed, shared_accounts, summaries
+from starflow.plans import history, keyed, shared_accounts, summaries, typed_csv, warehouse
 from starflow.sources import tables
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, duck
@@ -12,6 +12,7 @@ CASES = {
     "artist_payout_shares": summaries.artist_payout_shares_sql(keyed.KEYED_SONGPLAYS_SQL),
     "listening_cube": summaries.listening_cube_sql(keyed.KEYED_SONGPLAYS_SQL, keyed.KEYED_USERS_SQL,
                                                    keyed.KEYED_SONGS_SQL),
+    "unified_plays": history.unified_plays_sql(warehouse.STAGE_LOG_EVENTS_SQL, typed_csv.CSV_EVENTS_TYPED_SQL),
     "restated_daily_plays": summaries.RESTATED_DAILY_PLAYS_SQL,
     "shared_account_overlaps": shared_accounts.SHARED_ACCOUNT_OVERLAPS_SQL,
 }
