@@ -212,6 +212,28 @@ def test_exactly_the_repeated_lines_go(spark):
         assert out[k] == (text.replace(passages[i] + "\n", "") if j and i < len(passages) else text)
 
 
+def test_moved_lines_keep_their_chunks():
+    lines = [_text(700 + i, 7 + i % 5).replace(".", "") for i in range(40)]
+    heads = []
+    for text in ("\n".join(lines), "new first line\n" + "\n".join(lines), "\n".join(lines[10:])):
+        (_, data, sizes), = joined([text])
+        _, _, _, head, h = line_dedup.line_runs(data, sizes, 20)
+        heads.append(dict(zip(head.tolist(), h.tolist())))
+    assert len(heads[0]) < 30
+    assert set(heads[0].values()) <= set(heads[1].values())
+    # Only the chunk at the cut may get another head.
+    assert {h for n, h in heads[0].items() if n >= 14} <= set(heads[2].values())
+
+
+def test_common_lines_are_joined_whole(spark, tmp_path):
+    values = [0] * 3000 + list(range(1, 1500)) * 2 + list(range(5000, 5100))
+    spark.createDataFrame([(i, v) for i, v in enumerate(values)], "key long, hash long").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    groups = rows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    got = line_dedup._join_groups(rows, groups, "hash").select("key").collect()
+    assert sorted(r.key for r in got) == [i for i, v in enumerate(values) if v < 5000]
+
+
 def test_text_scores(spark, docs):
     held = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     rows = byte_model.score_texts(docs, held).collect()
