@@ -1,10 +1,11 @@
 """Listener similarity by exact set join.
 
 Every user's songs are ordered from the rarest to the most played. Two users
-whose song sets have Jaccard similarity t or more share a song among the first
-n - ceil(t * n) + 1 of each, so users meet only on those rare songs and no
-qualifying pair is lost. Pairs whose set sizes rule out the threshold are
-dropped, and the rest get their similarity from a join on shared songs.
+whose song sets have Jaccard similarity t or more have 2t / (1 + t) of the
+smaller set or more in common, so they share a song among the first few of
+both, and behind the first such song both have enough songs left. Pairs that
+never meet that way are not formed; no qualifying pair is lost. The rest get
+their similarity from their whole sets.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starflow.session import new_run_dir
+
 MIN_SONGS = 5
 THRESHOLD = 0.5
 
@@ -24,30 +27,45 @@ def user_song_sets(songplays: DataFrame, min_songs: int = MIN_SONGS) -> DataFram
     return pairs.join(sizes, "user_id")
 
 
-def rare_songs(sets: DataFrame, threshold: float) -> DataFrame:
-    """(user_id, n, song_id): the rarest songs of each user, enough to share one
-    with every user at least ``threshold`` similar."""
+def ranked_songs(sets: DataFrame) -> DataFrame:
+    """``sets`` with each song's place among its user's songs, from 1 for the rarest."""
     listeners = sets.groupBy("song_id").agg(F.count(F.lit(1)).alias("_users"))
     place = F.row_number().over(Window.partitionBy("user_id").orderBy("_users", "song_id"))
-    return (sets.join(listeners, "song_id").withColumn("_place", place)
-            .where(F.col("_place") <= F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1)
-            .select("user_id", "n", "song_id"))
+    return sets.join(listeners, "song_id").select("user_id", "n", "song_id", place.alias("place"))
+
+
+def candidate_pairs(ranked: DataFrame, threshold: float) -> DataFrame:
+    """(small, large, n_small, n_large): users who can be at least ``threshold`` similar."""
+    def first_songs(user: str, share: float) -> DataFrame:
+        # A hair less than the share, so that rounding never drops a song.
+        few = ranked.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * F.lit(share) - 1e-6) + 1)
+        return few.select("song_id", F.col("user_id").alias(user), F.col("n").alias(f"n_{user}"),
+                          (F.col("n") - F.col("place")).alias(f"left_{user}"))
+
+    small, large = first_songs("small", 2 * threshold / (1 + threshold)), first_songs("large", threshold)
+    common = threshold / (1 + threshold) * (F.col("n_small") + F.col("n_large"))
+    return (small.join(large, "song_id")
+            .where((F.col("n_small") < F.col("n_large"))
+                   | ((F.col("n_small") == F.col("n_large")) & (F.col("small") < F.col("large"))))
+            .where(F.least("left_small", "left_large") + 1 >= common - 1e-6)
+            .select("small", "large", "n_small", "n_large").distinct())
 
 
 def similar_listeners(songplays: DataFrame, threshold: float = THRESHOLD,
                       min_songs: int = MIN_SONGS) -> DataFrame:
-    """Pairs (user_a < user_b) with Jaccard similarity of their song sets >= ``threshold``."""
-    sets = user_song_sets(songplays, min_songs)
-    rare = rare_songs(sets, threshold)
-    a = rare.select(F.col("user_id").alias("user_a"), F.col("n").alias("na"), "song_id")
-    b = rare.select(F.col("user_id").alias("user_b"), F.col("n").alias("nb"), "song_id")
-    cand = (a.join(b, "song_id").where(F.col("user_a") < F.col("user_b"))
-            .where(F.least("na", "nb") >= F.lit(threshold) * F.greatest("na", "nb"))
-            .select("user_a", "user_b", "na", "nb").distinct())
-    sa = sets.select(F.col("user_id").alias("user_a"), "song_id")
-    sb = sets.select(F.col("user_id").alias("user_b"), "song_id")
-    inter = (cand.join(sa, "user_a").join(sb, ["user_b", "song_id"])
-             .groupBy("user_a", "user_b", "na", "nb").agg(F.count(F.lit(1)).alias("both")))
-    jaccard = F.col("both") / (F.col("na") + F.col("nb") - F.col("both"))
-    return (inter.select("user_a", "user_b", jaccard.cast("double").alias("similarity_estimate"))
+    """Pairs (user_a < user_b) with Jaccard similarity of their song sets >= ``threshold``.
+
+    The ranked sets are read several times, so they are stored first.
+    """
+    path = new_run_dir(songplays.sparkSession, "listener_songs")
+    ranked_songs(user_song_sets(songplays, min_songs)).write.parquet(path)
+    ranked = songplays.sparkSession.read.parquet(path)
+    # One row per user and set; a pair then needs no row per song.
+    sets = ranked.groupBy("user_id").agg(F.collect_list(F.xxhash64("song_id")).alias("songs"))
+    pairs = (candidate_pairs(ranked, threshold)
+             .join(sets.select(F.col("user_id").alias("small"), F.col("songs").alias("_small")), "small")
+             .join(sets.select(F.col("user_id").alias("large"), F.col("songs").alias("_large")), "large"))
+    both = F.size(F.array_intersect("_small", "_large"))
+    return (pairs.select(F.least("small", "large").alias("user_a"), F.greatest("small", "large").alias("user_b"),
+                         (both / (F.col("n_small") + F.col("n_large") - both)).alias("similarity_estimate"))
             .where(F.col("similarity_estimate") >= F.lit(threshold)))

@@ -47,6 +47,19 @@ def test_similar_listeners_finds_made_up_pairs(spark):
     assert got == {(1, 2): pytest.approx(9 / 11)}
 
 
+def test_few_pairs_of_listeners_are_compared(spark):
+    # Made-up listeners: all play the same five hits; each two neighbours share seven more songs.
+    from starflow.plans import similarity
+    rows = [(u, f"hit{i}") for u in range(60) for i in range(5)]
+    rows += [(u, f"song{u // 2}-{i}") for u in range(60) for i in range(7)]
+    rows += [(u, f"own{u}-{i}") for u in range(60) for i in range(2)]
+    plays = spark.createDataFrame(rows, "user_id bigint, song_id string")
+    ranked = similarity.ranked_songs(similarity.user_song_sets(plays))
+    assert similarity.candidate_pairs(ranked, 0.5).count() == 30
+    got = {(r.user_a, r.user_b): r.similarity_estimate for r in similarity.similar_listeners(plays).collect()}
+    assert got == {(u, u + 1): pytest.approx(12 / 16) for u in range(0, 60, 2)}
+
+
 @pytest.mark.parametrize("scale", ["sf0.1"])
 def test_churn_model_quality(spark, scale):
     root = data_dir(scale)
