@@ -13,7 +13,7 @@ from starflow.operators.dedup import first_per_key, last_per_key
 from starflow.operators.ids import dense_ids, dense_index
 from starflow.operators.merge import insert_ignore, upsert_columns, upsert_rows
 from starflow.operators.sessions import gap_sessions
-from starflow.plans import keyed, lake, lookup
+from starflow.plans import keyed, lake, lookup, warehouse
 from starflow.session import new_run_dir
 from starflow.sources import sinks
 
@@ -143,6 +143,28 @@ def test_lake_joins_title_and_artist_independently(spark):
     assert got == [("", "AR1"), ("SO1", ""), ("SO2", "")]
 
 
+LISTEN = "page string, ts bigint, userId bigint, level string, sessionId bigint, location string, userAgent string, " \
+         "song string, artist string"
+
+
+def test_joined_facts_are_not_shuffled(spark, capsys):
+    # Made-up catalog: two songs named T, and song S1 also goes by the title U.
+    plays = spark.createDataFrame([("NextSong", 0, 1, "free", 1, "X", "A", song, "N") for song in "TUT"], LISTEN)
+    songs = spark.createDataFrame([("S1", "T", "A1"), ("S2", "T", "A2"), ("S1", "U", "A1")],
+                                  "song_id string, title string, artist_id string")
+    artists = spark.createDataFrame([("A1", "N"), ("A2", "N"), ("A3", "M")], "artist_id string, artist_name string")
+    in_lake = lake.lake_songplays(plays, songs, artists)
+    in_warehouse = warehouse.warehouse_songplays(plays, songs)
+    assert sorted((r.song_id, r.artist_id) for r in in_lake.collect()) == sorted(
+        (s, a) for s in ("S1", "S2", "S1", "S2", "S1") for a in ("A1", "A2"))
+    assert sorted((r.song_id, r.artist_id) for r in in_warehouse.collect()) == [("S1", "A1"), ("S2", "A2")]
+    for facts, last_step in ((in_lake, "Generate"), (in_warehouse, "Union")):
+        capsys.readouterr()
+        facts.explain()
+        assert "Exchange" not in capsys.readouterr().out.partition(last_step)[0]
+        assert last_step in facts._jdf.queryExecution().toString()
+
+
 def test_quoted_csv_round_trip(spark):
     # Made-up values with a comma, doubled quotes, outer spaces and an empty field.
     rows = [('A, "B"', "  spaced  ", ""), ("Café ∆", None, "x")]
