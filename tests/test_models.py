@@ -54,8 +54,8 @@ def test_few_pairs_of_listeners_are_compared(spark):
     rows += [(u, f"song{u // 2}-{i}") for u in range(60) for i in range(7)]
     rows += [(u, f"own{u}-{i}") for u in range(60) for i in range(2)]
     plays = spark.createDataFrame(rows, "user_id bigint, song_id string")
-    ranked = similarity.ranked_songs(similarity.user_song_sets(plays))
-    assert similarity.candidate_pairs(ranked, 0.5).count() == 30
+    rare = similarity.rare_songs(similarity.user_song_sets(plays), 0.5)
+    assert similarity.candidate_pairs(rare, 0.5).count() == 30
     got = {(r.user_a, r.user_b): r.similarity_estimate for r in similarity.similar_listeners(plays).collect()}
     assert got == {(u, u + 1): pytest.approx(12 / 16) for u in range(0, 60, 2)}
 
