@@ -9,9 +9,9 @@ Perplexity is the mean cost of a byte in bits. Documents of a language are
 rejected above a high quantile of trusted texts that the model has not seen,
 widened by ``slack``, because short texts vary more than the quantile shows.
 
-Training uses at most ``max_trusted`` labelled documents, chosen by a hash of
-the id; that also bounds the model, which is broadcast. Everything else covers
-all documents.
+Seven tenths of all trusted documents train the model and the others set the
+limits, dealt by a hash of the id. The model is broadcast: it holds each
+distinct n-gram once, so it grows far slower than the text.
 
 Defined results: NULL and empty texts cost nothing and are kept; a language
 without trusted texts uses the limit of all languages; a repeated doc_id is
@@ -34,6 +34,7 @@ from starflow.llm.words import joined
 from starflow.session import new_run_dir
 
 ORDER = 5
+BITMAP_BITS = 32768  # that Spark's bitmap functions put into one bitmap
 ADDED = ("bits_per_byte", "limit", "accepted")
 
 
@@ -107,7 +108,7 @@ def train(texts: DataFrame) -> list[dict[str, np.ndarray]]:
             rows = rows.withColumn("suffix", suffix(k - 1)).join(below.toDF("suffix", "below"), "suffix")
         below = stored(rows.select("key", (F.col("own") + F.col("w") * F.col("below")).alias("p")), f"orders/k={k}")
 
-    # Both tables are bounded by the trusted sample.
+    # One row per distinct n-gram or context, however long the texts are.
     known = spark.read.schema("key long, p double, k int").parquet(f"{path}/orders").orderBy("k", "key").toArrow()
     spare = totals.select("k", "context", weight).orderBy("k", "context").toArrow()
     model = []
@@ -156,17 +157,31 @@ def perplexity(docs: DataFrame, model: list[dict[str, np.ndarray]]) -> DataFrame
     return plain.mapInArrow(judge, schema)
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, slack: float = 1.25,
-                    max_trusted: int = 20_000) -> DataFrame:
+def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Id, language and text of all trusted documents, with a draw from 0 to 1.
+
+    Both sides grow with the input, so they are merged. A bitmap of id hashes,
+    two bytes per trusted id, first drops nearly all other texts.
+    """
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    ids = F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id")
+    trusted = labels.where("quality = 1").select(ids).distinct()
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(16 * trusted.count() + 1))
+    at = {"_block": F.floor(place / BITMAP_BITS), "_bit": place % BITMAP_BITS}
+    bitmaps = trusted.withColumns(at).groupBy("_block").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    is_set = F.expr("getbit(CAST(conv(hex(substring(_bits, CAST(_bit DIV 8 AS INT) + 1, 1)), 16, 10) AS BIGINT), "
+                    "CAST(_bit % 8 AS INT))") == 1
+    likely = (docs.select("doc_id", "lang", "text").withColumns(at).join(F.broadcast(bitmaps), "_block")
+              .where(is_set).drop("_block", "_bit", "_bits"))
+    return likely.join(trusted.withColumn("_draw", draw).hint("merge"), "doc_id")
+
+
+def judge_documents(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, slack: float = 1.25) -> DataFrame:
     """``docs`` with bits_per_byte, its language's limit, and accepted.
 
     ``labels`` has doc_id and quality (1: trusted).
     """
-    trusted = labels.where("quality = 1").select("doc_id").distinct()
-    share = max(trusted.count() / max_trusted, 1.0)
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    sample = trusted.withColumn("_draw", draw * share).where("_draw < 1")
-    texts = docs.select("doc_id", "lang", "text").join(sample, "doc_id")
+    texts = trusted_texts(docs, labels)
     path = new_run_dir(docs.sparkSession, "trusted")
     texts.write.parquet(path)
     texts = docs.sparkSession.read.parquet(path)
@@ -175,7 +190,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame, quantile: float = 0.99,
                                               "limit": F.lit(None).cast("double"), "accepted": F.lit(True)})
     model = train(texts.where("_draw < 0.7"))
     unseen = perplexity(texts.where("_draw >= 0.7"), model)
-    high = lambda: F.percentile("bits_per_byte", quantile) * slack
+    # Rounded costs have few distinct values, which is what a percentile keeps in memory.
+    high = lambda: F.percentile(F.round("bits_per_byte", 4), quantile) * slack
     limits = unseen.groupBy("lang").agg(high().alias("limit"))
     overall = unseen.agg(high()).first()[0]
     limits.write.parquet(f"{path}-limits")

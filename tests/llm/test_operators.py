@@ -261,6 +261,17 @@ def test_models_separate_made_up_classes(spark, docs):
     assert np.mean([r.predicted == int(r.doc_id >= 300) for r in scores if r.doc_id and r.doc_id >= 60]) > 0.9
 
 
+def test_quality_model_uses_every_trusted_text(spark, monkeypatch):
+    learned, tested = [], []
+    train, perplexity = quality_model.train, quality_model.perplexity
+    monkeypatch.setattr(quality_model, "train", lambda texts: learned.append(texts.count()) or train(texts))
+    monkeypatch.setattr(quality_model, "perplexity",
+                        lambda texts, model: tested.append(texts.count()) or perplexity(texts, model))
+    df = spark.range(30_000).selectExpr("id AS doc_id", "'en' AS lang", "concat('text ', id) AS text")
+    quality_model.judge_documents(df, df.select("doc_id", F.lit(1).alias("quality")))
+    assert learned[0] + tested[0] == 30_000 and learned[0] > 20_000
+
+
 def test_lexicon_does_not_depend_on_partitions(spark):
     # Made-up texts; "zorgle" stands for an insult and "plain" for an ordinary word.
     rows = [("plain zorgle", 1.0)] * 5 + [("plain", 0.0)] * 10
