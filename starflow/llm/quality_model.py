@@ -9,32 +9,36 @@ Perplexity is the mean cost of a byte in bits. Documents of a language are
 rejected above a high quantile of trusted texts that the model has not seen,
 widened by ``slack``, because short texts vary more than the quantile shows.
 
-Seven tenths of all trusted documents train the model and the others set the
-limits, dealt by a hash of the id. The model is broadcast: it holds each
-distinct n-gram once, so it grows far slower than the text.
+All trusted documents train the model, and all of them set the limits: a hash
+of the id deals them into two halves, and each half is measured by a model of
+the other one. A model is broadcast: it holds each distinct n-gram once, so it
+grows far slower than the text.
 
 Defined results: NULL and empty texts cost nothing and are kept; a language
 without trusted texts uses the limit of all languages; a repeated doc_id is
-judged row by row; without trusted texts everything is kept; other columns
-pass through.
+judged row by row; without trusted texts in both halves everything is kept;
+other columns pass through.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType
 
 from starflow.llm.words import joined
 from starflow.session import new_run_dir
 
 ORDER = 5
 BITMAP_BITS = 32768  # that Spark's bitmap functions put into one bitmap
+#: Texts judged at once; the arrays made for them take about a hundred times as much.
+JUDGED_ROWS = 64
 ADDED = ("bits_per_byte", "limit", "accepted")
 
 
@@ -51,16 +55,17 @@ def _keys(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return key
 
 
-def _texts(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first text, their bytes, end of each); a text ends with a line feed."""
-    for first, data, sizes in joined(texts):
-        yield first, np.frombuffer(data + b"\n", np.uint8), sizes[1:]
+def _texts(texts: pa.Array, rows: int = 1000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(bytes, end of each text) for some texts at a time; a text ends with a line feed."""
+    for at in range(0, len(texts), rows):
+        for _, data, sizes in joined(texts.slice(at, rows).to_pylist()):
+            yield np.frombuffer(data + b"\n", np.uint8), sizes[1:]
 
 
 def _ngram_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, ends in _texts(batch[0].to_pylist()):
+            for data, ends in _texts(batch[0]):
                 key, n = np.unique(_keys(data, ends), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
 
@@ -139,22 +144,20 @@ def byte_costs(model: list[dict[str, np.ndarray]], key: np.ndarray) -> np.ndarra
 
 
 def perplexity(docs: DataFrame, model: list[dict[str, np.ndarray]]) -> DataFrame:
-    """``docs`` with bits_per_byte."""
+    """``docs`` with bits_per_byte. Only texts go to Python, and only costs come back."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    plain = docs.drop(*ADDED)
 
-    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(DoubleType())
+    def bits_per_byte(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            costs = []
-            for _, data, ends in _texts(batch["text"].to_pylist()):
+            costs = [np.zeros(0)]
+            for data, ends in _texts(batch, JUDGED_ROWS):
                 total = np.concatenate(([0.0], np.cumsum(byte_costs(sent.value, _keys(data, ends)))))
                 start = np.concatenate(([0], ends[:-1]))
                 costs.append(np.where(ends - start > 1, (total[ends] - total[start]) / (ends - start), 0.0))
-            cost = pa.array(np.concatenate(costs) if costs else np.zeros(0))
-            yield pa.RecordBatch.from_arrays([*batch.columns, cost], names=[*batch.schema.names, "bits_per_byte"])
+            yield pa.array(np.concatenate(costs))
 
-    schema = StructType([*plain.schema.fields, StructField("bits_per_byte", DoubleType())])
-    return plain.mapInArrow(judge, schema)
+    return docs.drop(*ADDED).withColumn("bits_per_byte", bits_per_byte("text"))
 
 
 def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -181,20 +184,23 @@ def judge_documents(docs: DataFrame, labels: DataFrame, quantile: float = 0.99,
 
     ``labels`` has doc_id and quality (1: trusted).
     """
-    texts = trusted_texts(docs, labels)
-    path = new_run_dir(docs.sparkSession, "trusted")
-    texts.write.parquet(path)
-    texts = docs.sparkSession.read.parquet(path)
-    if not texts.where("_draw < 0.7").limit(1).count():
+    spark = docs.sparkSession
+    path = new_run_dir(spark, "trusted")
+    trusted_texts(docs, labels).write.parquet(f"{path}/texts")
+    texts = spark.read.parquet(f"{path}/texts")
+    halves = [texts.where("_draw < 0.5"), texts.where("_draw >= 0.5")]
+    if not all(half.limit(1).count() for half in halves):
         return docs.drop(*ADDED).withColumns({"bits_per_byte": F.lit(None).cast("double"),
                                               "limit": F.lit(None).cast("double"), "accepted": F.lit(True)})
-    model = train(texts.where("_draw < 0.7"))
-    unseen = perplexity(texts.where("_draw >= 0.7"), model)
+    with ThreadPoolExecutor(3) as pool:  # training is many small jobs
+        first, second, model = pool.map(train, [*halves, texts])
+    unseen = perplexity(halves[0], second).unionByName(perplexity(halves[1], first))
+    unseen.select("lang", "bits_per_byte").write.parquet(f"{path}/unseen")
+    unseen = spark.read.parquet(f"{path}/unseen")
     high = lambda: F.percentile("bits_per_byte", quantile) * slack
-    limits = unseen.groupBy("lang").agg(high().alias("limit"))
+    unseen.groupBy("lang").agg(high().alias("limit")).write.parquet(f"{path}/limits")
+    limits = spark.read.parquet(f"{path}/limits")
     overall = unseen.agg(high()).first()[0]
-    limits.write.parquet(f"{path}-limits")
-    limits = docs.sparkSession.read.parquet(f"{path}-limits")
     scored = perplexity(docs, model)
     scored = (scored.join(limits, scored["lang"].eqNullSafe(limits["lang"]), "left")
               .select(scored["*"], limits["limit"]))

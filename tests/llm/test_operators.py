@@ -269,7 +269,9 @@ def test_quality_model_uses_every_trusted_text(spark, monkeypatch):
                         lambda texts, model: tested.append(texts.count()) or perplexity(texts, model))
     df = spark.range(30_000).selectExpr("id AS doc_id", "'en' AS lang", "concat('text ', id) AS text")
     quality_model.judge_documents(df, df.select("doc_id", F.lit(1).alias("quality")))
-    assert learned[0] + tested[0] == 30_000 and learned[0] > 20_000
+    first, second, whole = sorted(learned)
+    assert first + second == whole == 30_000
+    assert tested[0] + tested[1] == tested[2] == 30_000
 
 
 def test_lexicon_does_not_depend_on_partitions(spark):
