@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import string
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
@@ -46,6 +47,8 @@ class WordTokens(dict):
     """
 
     LIMIT = 600_000
+    #: Marks after a word are tokens of their own; an apostrophe may belong to the word.
+    MARKS = string.punctuation.replace("'", "")
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer, pre_tokenizers
@@ -63,10 +66,9 @@ class WordTokens(dict):
     def __missing__(self, part: str) -> bytes:
         if part.isalpha():
             ids = self._word(part)
-        elif part[-1] in ".,;:!?" and part[:-1].isalpha():
-            ids = self[part[:-1]] + self[part[-1]]
         else:
-            ids = self._encode(part)
+            word = part.rstrip(self.MARKS)
+            ids = self[word] + self[part[len(word):]] if word.isalpha() else self._encode(part)
         self[part] = ids
         return ids
 

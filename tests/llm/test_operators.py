@@ -132,10 +132,19 @@ def test_special_words_tokenize_alike():
     with open(path, encoding="utf-8") as f:
         spec = f.read()
     fast, full = packing.WordTokens(spec), Tokenizer.from_str(spec)
-    for text in ("ΑΣ Σ", "İx", "éa", "don't, it's", "a b\x1cc", "<|endoftext|>", "日本語, 12", "Åk.", "x.,"):
+    for text in ("ΑΣ Σ", "İx", "éa", "don't, it's", "a b\x1cc", "<|endoftext|>", "日本語, 12", "Åk.", "x.,", "end***", "été.$$$", "it's!!", "a<|endoftext|>"):
         assert fast.text(text) == np.array(full.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_marks_after_words_are_encoded_once(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        tokens, asked = packing.WordTokens(f.read()), []
+    encode = tokens._encode
+    monkeypatch.setattr(tokens, "_encode", lambda part: asked.append(part) or encode(part))
+    tokens.text("one*** two*** three***")
+    assert asked == ["***"]
+
+
 def test_nearest_vectors_match_brute_force(spark):
     v = np.random.default_rng(1).standard_normal((400, 16))
     rows = [(i, x.tolist()) for i, x in enumerate(v)]
