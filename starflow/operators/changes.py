@@ -2,10 +2,10 @@
 
 A plain ``lag`` over ``partitionBy(key)`` sorts all rows of a key in one
 task. Here rows are first compared inside (key, bucket) groups, where the
-bucket is a coarse prefix of the order (e.g. the day), and only the first
-row of each bucket is compared with the last value of the key's previous
-non-empty bucket, taken from a small per-bucket summary. A heavy key is
-thus spread over as many tasks as it has buckets.
+bucket is a coarse prefix of the order (e.g. the day). Only changes and the
+first row of each bucket go on; that first row is compared with the last value
+of the key's previous non-empty bucket. A heavy key is thus spread over as many
+tasks as it has buckets, and the rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -25,23 +25,15 @@ def change_points(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     leading timestamp). Values compare null-safely.
     """
     keys, order = list(keys), list(order)
-    rows = df.withColumn("_bk", bucket)
     in_bucket = Window.partitionBy(*keys, "_bk").orderBy(*order)
-    rows = (rows.withColumn("_prev", F.lag(value).over(in_bucket))
-            .withColumn("_rn", F.row_number().over(in_bucket)))
-    rank = F.struct(*[F.col(c) for c in order])
-    summary = rows.groupBy(*keys, "_bk").agg(F.max_by(F.col(value), rank).alias("_last"))
-    across = Window.partitionBy(*keys).orderBy("_bk")
-    summary = summary.select(*keys, "_bk", F.lag("_last").over(across).alias("_bprev"),
-                             (F.row_number().over(across) == 1).alias("_first_bucket"))
-    firsts = (rows.where("_rn = 1").drop("_prev")
-              .join(summary, [*keys, "_bk"], "inner")
-              .withColumnRenamed("_bprev", "_prev"))
-    rest = rows.where("_rn > 1").withColumn("_first_bucket", F.lit(False))
-    allrows = firsts.unionByName(rest.select(*firsts.columns))
-    is_first = F.col("_first_bucket") & (F.col("_rn") == 1)
-    changed = is_first | ~F.col("_prev").eqNullSafe(F.col(value))
-    return (allrows.where(changed)
-            .withColumn("is_first", is_first)
-            .withColumnRenamed("_prev", "prev_value")
-            .drop("_bk", "_rn", "_first_bucket"))
+    whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = (df.withColumn("_bk", bucket)
+            .withColumns({"_prev": F.lag(value).over(in_bucket), "_rn": F.row_number().over(in_bucket),
+                          "_last": F.last(value).over(whole_bucket)})
+            .where((F.col("_rn") == 1) | ~F.col("_prev").eqNullSafe(F.col(value))))
+    across = Window.partitionBy(*keys).orderBy("_bk", "_rn")
+    opens = F.col("_rn") == 1
+    rows = rows.withColumns({"prev_value": F.when(opens, F.lag("_last").over(across)).otherwise(F.col("_prev")),
+                             "is_first": F.row_number().over(across) == 1})
+    return (rows.where(F.col("is_first") | ~F.col("prev_value").eqNullSafe(F.col(value)))
+            .drop("_bk", "_rn", "_prev", "_last"))

@@ -26,8 +26,8 @@ def peak_concurrent_plays_hourly(events: DataFrame) -> DataFrame:
     A play runs from its ts up to, but not at, ts + 1000 * length. Repeated
     deliveries of a log line count once.
     """
-    plays = (distinct_log_rows(filter_plays(events).where("ts IS NOT NULL AND length > 0"))
-             .select(F.col("ts").alias("start"), (F.col("ts").cast("double") + 1000.0 * F.col("length")).alias("end"))
+    plays = (distinct_log_rows(filter_plays(events).where("ts IS NOT NULL AND length > 0"), F.col("ts").alias("start"),
+                               (F.col("ts").cast("double") + 1000.0 * F.col("length")).alias("end"))
              .where(F.col("end") < float(1 << 53))
              # All starts are whole milliseconds, so an end may wait for the next one.
              .withColumn("end", F.ceil("end")).where("end > start"))

@@ -14,6 +14,8 @@ from starflow.operators.ids import dense_ids, dense_index
 from starflow.operators.merge import insert_ignore, upsert_columns, upsert_rows
 from starflow.operators.sessions import gap_sessions
 from starflow.plans import keyed, lake, lookup, warehouse
+from starflow.sources.tables import LOG_COLUMNS
+from starflow.plans.common import distinct_log_rows
 from starflow.session import new_run_dir
 from starflow.sources import sinks
 
@@ -108,6 +110,12 @@ def test_change_points_across_buckets(spark):
     assert got == [(1, 10, None, True), (1, 30, "free", False), (1, 50, "paid", False), (2, 10, None, True)]
 
 
+def test_rows_with_a_null_elsewhere_are_not_copies(spark):
+    df = spark.createDataFrame([("a", None), (None, "a"), ("a", None)], "song string, artist string")
+    df = df.withColumns({c: F.lit(None).cast("string") for c in LOG_COLUMNS if c not in df.columns})
+    assert distinct_log_rows(df, F.lit(1)).count() == 2
+
+
 def _songs(spark, rows):
     return spark.createDataFrame(rows, "song_id string, title string, artist_id string, year int, duration double")
 

@@ -36,3 +36,11 @@ def test_play_filter_and_columns_reach_the_scan(spark):
 def test_heavy_hitters_shuffle_summaries_not_rows(spark):
     plan = _plan(jobs.approx_top_songs_daily(spark, data_dir("sf0.001")))
     assert "MapInPandas" in plan and "FlatMapGroupsInPandas" in plan
+
+
+@pytest.mark.parametrize("name", ["user_level_history",
+                                  "next_song_transitions", "peak_concurrent_plays_hourly"])
+def test_repeated_lines_are_found_without_shuffling_whole_rows(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("userAgent" in line for line in shuffles)
