@@ -38,7 +38,7 @@ def test_heavy_hitters_shuffle_summaries_not_rows(spark):
     assert "MapInPandas" in plan and "FlatMapGroupsInPandas" in plan
 
 
-@pytest.mark.parametrize("name", ["session_summary", "user_level_history",
+@pytest.mark.parametrize("name", ["session_summary", "inactivity_sessions", "user_level_history",
                                   "next_song_transitions", "peak_concurrent_plays_hourly"])
 def test_repeated_lines_are_found_without_shuffling_whole_rows(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
