@@ -44,3 +44,9 @@ def test_repeated_lines_are_found_without_shuffling_whole_rows(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any("userAgent" in line for line in shuffles)
+
+
+def test_whole_rows_are_shuffled_once_to_report_copies(spark):
+    plan = _plan(jobs.duplicate_event_report(spark, data_dir("sf0.001")))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert "(_copy#" in shuffles[-1]  # the first to run; a filter follows it
